@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelflow.operators import approx as ap
 from reelflow.operators import engagement as eng
 from reelflow.operators import events as ev
 from reelflow.operators import sessions as ses
@@ -365,3 +366,18 @@ SELECT r.event_id, src_file, src_row, user_id, movie_id, session_id, event_type,
        position_sec, copies, v.variants > 1 AS conflicting
 FROM r JOIN v ON v.event_id = r.event_id WHERE rn = 1
 """
+
+
+def approx_daily_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct viewers per UTC day (HyperLogLog++)."""
+    return ap.approx_daily_viewers(inputs.events(spark, data_dir))
+
+
+def approx_completion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile of session completion per genre."""
+    return ap.approx_completion_quantiles(inputs.enriched(spark, data_dir))
+
+
+def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated ten movies with the most distinct viewers."""
+    return ap.approx_top_movies(inputs.events(spark, data_dir))
