@@ -46,13 +46,14 @@ def rounded_value(c):
     return F.when(F.abs(r) < VALUE_LIMIT, r).cast("decimal(4,2)")
 
 
-def canonical_events(raw: DataFrame) -> DataFrame:
+def canonical_events(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Type raw event rows into the canonical event shape all analytics read.
 
     A pure projection: one output row per input row, no shuffle. Text columns
     turn empty text into NULL; ``event_type`` and ``device`` are trimmed and
     lower-cased; positions and values are rounded into their table types; a
-    missing segment is derived from the rounded position.
+    missing segment is derived from the rounded position. ``extra`` columns
+    of the input are carried along unchanged.
     """
     ts = parse_event_time("event_timestamp")
     pos = rounded_position(F.col("position_sec"))
@@ -79,6 +80,7 @@ def canonical_events(raw: DataFrame) -> DataFrame:
         clean_label(F.col("device")).alias("device"),
         blank_to_null(F.col("tag_value")).alias("tag_value"),
         rounded_value(F.col("value")).alias("value"),
+        *(extra or []),
     )
 
 

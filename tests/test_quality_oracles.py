@@ -33,3 +33,34 @@ def test_job_matches_sql(spark, request, which, name, job, sql):
     got = job(spark, data_dir)
     cols = got.columns
     assert_same_rows(rows_of_spark(got, cols), rows_of_duck(duck(data_dir), sql, cols), name)
+
+
+def test_loads_match_sql(spark, sf_mid, odd_dir):
+    from reelflow.plans import loads as L
+
+    for data_dir in (sf_mid, odd_dir):
+        con = duck(data_dir)
+        for job, sql in [
+            (L.load_movies, L.LOAD_MOVIES_SQL),
+            (L.load_links, L.LOAD_LINKS_SQL),
+            (L.load_tags, L.LOAD_TAGS_SQL),
+            (L.load_ratings, L.LOAD_RATINGS_SQL),
+            (L.catalogue_load, L.CATALOGUE_LOAD_SQL),
+        ]:
+            got = job(spark, data_dir)
+            assert_same_rows(rows_of_spark(got), rows_of_duck(con, sql, got.columns), job.__name__)
+
+
+def test_event_loads_balance(spark, odd_dir):
+    from reelflow.plans import loads as L
+
+    report = {r["src_file"]: r for r in L.event_bulk_load(spark, odd_dir).collect()}
+    con = duck(odd_dir)
+    bad = dict(con.sql(f"SELECT src_file, count(*) FROM ({Q.EVENT_CONSTRAINT_CHECK_SQL}) GROUP BY 1").fetchall())
+    total = dict(con.sql("SELECT src_file, count(*) FROM viewing_events GROUP BY 1").fetchall())
+    for f, n in total.items():
+        assert report[f]["rows_read"] == n
+        assert report[f]["rows_quarantined"] == bad.get(f, 0)
+        assert report[f]["rows_loaded"] + report[f]["rows_quarantined"] == n
+    chunks = L.quarantine_bad_events(spark, odd_dir)
+    assert_same_rows(rows_of_spark(chunks), rows_of_duck(con, Q.QUARANTINE_BAD_EVENTS_SQL, chunks.columns), "chunks")
