@@ -1,0 +1,129 @@
+"""Exact results of a streaming sessionizer replayed over a recorded topic, in batch.
+
+A Structured Streaming session-window query over an event-time watermark
+gives results that depend on how records fall into micro-batches. When the
+micro-batches of a recorded topic are known (say, one per minute of broker
+time), the same results follow from window functions, without running a
+stream batch by batch:
+
+* A batch's watermark is the greatest event time of all earlier batches minus
+  the delay (none for the first batch). This is a running max over one row
+  per batch, a table bounded by the time span, not by the data.
+* A record is dropped when its time plus the gap is not after its batch's
+  watermark.
+* Spark merges a batch's kept records into open sessions and then closes the
+  sessions the batch's watermark has passed. Closed sessions form a frontier:
+  every later kept record of the key is later in time. Hence kept records of
+  a key, in time order, split into sessions at a natural gap (over ``gap``)
+  or where a record's session was closed before its successor ``q`` arrived.
+  For a record ``p`` whose successor is within the gap, let ``m`` be the
+  earliest batch of ``q`` or of any record in ``(p.t, p.t + gap]``. Then the
+  session was closed before ``q`` arrived exactly when ``p`` arrived before
+  batch ``m`` and the watermark of the batch just before ``m`` is at or past
+  ``p.t + gap``.
+* At the end of the stream every open session is emitted.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+MICROS = 1_000_000
+
+
+def batch_watermarks(timed: DataFrame, batch_col: str, delay_sec: int, time_col: str = "event_time") -> DataFrame:
+    """Per batch: its watermark (micros) and the watermark of the batch before it.
+
+    One row per batch, so the ordered window runs over a table whose size is
+    the number of batches (minutes of broker time), whatever the data size.
+    """
+    per_batch = timed.groupBy(batch_col).agg(F.max(F.unix_micros(time_col)).alias("_bmax"))
+    order = Window.orderBy(batch_col)
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    wm = F.max("_bmax").over(earlier) - F.lit(delay_sec * MICROS)
+    return per_batch.withColumn("_wm", wm).withColumn("_wm_prev", F.lag("_wm").over(order)).drop("_bmax")
+
+
+def drop_late(
+    timed: DataFrame, marks: DataFrame, batch_col: str, gap_sec: int, time_col: str = "event_time"
+) -> tuple[DataFrame, DataFrame]:
+    """Split records into kept and dropped ones; both carry their batch's watermark ``_wm``."""
+    joined = timed.join(marks.select(batch_col, "_wm"), batch_col)
+    late = F.col("_wm").isNotNull() & (F.unix_micros(time_col) + F.lit(gap_sec * MICROS) <= F.col("_wm"))
+    return joined.filter(~late), joined.filter(late)
+
+
+def replay_sessions(
+    records: DataFrame,
+    keys: list[str],
+    gap_sec: int,
+    delay_sec: int,
+    batch_col: str,
+    order_cols: list[str],
+    *,
+    time_col: str = "event_time",
+    count_movies: bool = False,
+    with_position: bool = True,
+    marks: DataFrame | None = None,
+) -> DataFrame:
+    """Sessions a streaming session-window query emits when ``records`` arrive in batches.
+
+    ``batch_col`` orders the micro-batches; ``order_cols`` break ties between
+    records of equal time. Rows with a NULL time are left out. ``marks`` may
+    supply watermarks computed over a wider record set (records the stream
+    saw but this replay drops earlier, such as duplicates).
+    """
+    timed = records.filter(F.col(time_col).isNotNull())
+    if marks is None:
+        marks = batch_watermarks(timed, batch_col, delay_sec, time_col)
+    kept, _ = drop_late(timed, marks, batch_col, gap_sec, time_col)
+    gap_us = gap_sec * MICROS
+    t = F.unix_micros(time_col)
+    kept = kept.withColumn("_t", t)
+    by_time = Window.partitionBy(*keys).orderBy("_t", batch_col, *order_cols)
+    ahead = Window.partitionBy(*keys).orderBy("_t").rangeBetween(1, gap_us)
+    flagged = (
+        kept.withColumn("_next_t", F.lead("_t").over(by_time))
+        .withColumn("_next_b", F.lead(batch_col).over(by_time))
+        .withColumn("_m", F.least(F.col("_next_b"), F.min(batch_col).over(ahead)))
+    )
+    prev_marks = marks.select(F.col(batch_col).alias("_m"), F.col("_wm_prev").alias("_wm_before_m"))
+    flagged = flagged.join(prev_marks, "_m", "left")
+    closed = (F.col(batch_col) < F.col("_m")) & F.coalesce(
+        F.col("_wm_before_m") >= F.col("_t") + F.lit(gap_us), F.lit(False)
+    )
+    split_after = F.col("_next_t").isNotNull() & (
+        ((F.col("_next_t") - F.col("_t")) > F.lit(gap_us)) | closed
+    )
+    numbered = flagged.withColumn("_split", split_after.cast("int")).withColumn(
+        "_session",
+        F.coalesce(F.sum("_split").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    aggs = [
+        F.min(time_col).alias("start_ts"),
+        F.max(time_col).alias("end_ts"),
+        F.count(F.lit(1)).alias("event_count"),
+        F.bool_or(F.coalesce(F.col("event_type") == "complete", F.lit(False))).alias("completed"),
+    ]
+    if with_position:
+        aggs += [
+            F.max("position_sec").alias("max_position"),
+            F.max("duration_sec").alias("max_duration_sec"),
+        ]
+    if count_movies:
+        aggs.append(F.count_distinct("movie_id").alias("movie_count"))
+    out = numbered.groupBy(*keys, "_session").agg(*aggs).drop("_session")
+    if with_position:
+        out = out.withColumn("max_position_sec", F.col("max_position").cast("double"))
+    return out
+
+
+def late_records(
+    records: DataFrame, gap_sec: int, delay_sec: int, batch_col: str, time_col: str = "event_time"
+) -> DataFrame:
+    """Records the watermark drops, with the watermark of their batch as a timestamp."""
+    timed = records.filter(F.col(time_col).isNotNull())
+    marks = batch_watermarks(timed, batch_col, delay_sec, time_col)
+    _, dropped = drop_late(timed, marks, batch_col, gap_sec, time_col)
+    return dropped.withColumn("watermark", F.timestamp_micros("_wm")).drop("_wm")

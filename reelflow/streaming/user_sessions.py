@@ -1,0 +1,108 @@
+"""Streaming sessions keyed by user alone, with explicit per-user state.
+
+``applyInPandasWithState`` keeps, per user, the list of open sessions. Each
+micro-batch merges the user's new events into that list (a late event that
+bridges two open sessions merges them), emits the sessions the watermark has
+passed, and sets an event-time timeout at the earliest remaining close time,
+so an idle user's sessions are emitted when the watermark moves on.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from reelflow.streaming.sessionizer import DELAY, topic_events
+
+GAP_SEC = 1800
+OUTPUT_SCHEMA = (
+    "user_id bigint, start_ts timestamp, end_ts timestamp, event_count bigint, completed boolean, "
+    "max_position_sec double, movie_count bigint"
+)
+STATE_SCHEMA = "sessions string"
+_COLUMNS = ["start_us", "end_us", "event_count", "completed", "max_position_sec", "movies"]
+
+
+def _merge(sessions: list[list], gap_us: int) -> list[list]:
+    """Merge intervals (sorted by start) whose distance is at most the gap."""
+    out: list[list] = []
+    for s in sorted(sessions, key=lambda x: (x[0], x[1])):
+        if out and s[0] - out[-1][1] <= gap_us:
+            last = out[-1]
+            last[1] = max(last[1], s[1])
+            last[2] += s[2]
+            last[3] = last[3] or s[3]
+            if s[4] is not None:
+                last[4] = s[4] if last[4] is None else max(last[4], s[4])
+            last[5] = sorted(set(last[5]) | set(s[5]))
+        else:
+            out.append(list(s))
+    return out
+
+
+def _to_state(sessions: list[list]) -> tuple:
+    import json
+
+    return (json.dumps(sessions),)
+
+
+def _from_state(state: GroupState) -> list[list]:
+    import json
+
+    return json.loads(state.get[0]) if state.exists else []
+
+
+def make_user_session_fn(gap_sec: int = GAP_SEC):
+    gap_us = gap_sec * 1_000_000
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        (user_id,) = key
+        sessions = _from_state(state)
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                t = int(row.t_us)
+                if watermark_us > 0 and t + gap_us <= watermark_us:
+                    continue
+                pos = None if pd.isna(row.position_sec) else float(row.position_sec)
+                movies = [] if pd.isna(row.movie_id) else [int(row.movie_id)]
+                sessions.append([t, t, 1, row.event_type == "complete", pos, movies])
+        sessions = _merge(sessions, gap_us)
+        closed = [s for s in sessions if watermark_us > 0 and s[1] + gap_us <= watermark_us]
+        still_open = [s for s in sessions if not (watermark_us > 0 and s[1] + gap_us <= watermark_us)]
+        if still_open:
+            state.update(_to_state(still_open))
+            state.setTimeoutTimestamp(min(s[1] for s in still_open) // 1000 + gap_sec * 1000)
+        else:
+            state.remove()
+        if closed:
+            yield pd.DataFrame({
+                "user_id": [user_id] * len(closed),
+                "start_ts": pd.to_datetime([s[0] for s in closed], unit="us", utc=True),
+                "end_ts": pd.to_datetime([s[1] for s in closed], unit="us", utc=True),
+                "event_count": [s[2] for s in closed],
+                "completed": [bool(s[3]) for s in closed],
+                "max_position_sec": [s[4] for s in closed],
+                "movie_count": [len(s[5]) for s in closed],
+            })
+
+    return update
+
+
+def user_session_stream(records: DataFrame, gap_sec: int = GAP_SEC, delay: str = DELAY) -> DataFrame:
+    """Closed per-user sessions of a stream of topic records."""
+    events = topic_events(records).withWatermark("event_time", delay).select(
+        "user_id", "movie_id", "event_type", "position_sec", "event_time",
+        F.unix_micros("event_time").alias("t_us"),
+    )
+    return events.groupBy("user_id").applyInPandasWithState(
+        make_user_session_fn(gap_sec),
+        OUTPUT_SCHEMA,
+        STATE_SCHEMA,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )

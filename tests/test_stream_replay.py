@@ -1,0 +1,61 @@
+"""The batch replay of stream results equals a plain-Python walk over the micro-batches."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from reelflow.plans import streams as S
+from tests.compare import assert_same_rows, norm
+from tests.stream_model import simulate
+
+GAP, DELAY = 1800 * 10**6, 600 * 10**6
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def _rows(df, key_cols):
+    pdf = df.select(
+        *key_cols, F.unix_micros("event_time").alias("t"), F.unix_micros(S.BATCH).alias("batch"),
+        (F.coalesce(F.col("event_type") == "complete", F.lit(False))).alias("complete"),
+        F.col("position_sec").alias("pos"), "movie_id",
+    ).collect()
+    return [
+        {"key": tuple(r[c] for c in key_cols), "t": r["t"], "batch": r["batch"], "complete": r["complete"],
+         "pos": r["pos"], "movie": r["movie_id"]}
+        for r in pdf
+    ]
+
+
+def _ts(us):
+    return EPOCH + dt.timedelta(microseconds=us)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_mid", "odd_dir"])
+def test_stream_sessions_match_model(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    records = S.batched_topic(spark, data_dir)
+    sessions, dropped = simulate(_rows(records, ["user_id", "movie_id"]), GAP, DELAY)
+    expected = [
+        (k[0], k[1], _ts(s[0]), _ts(s[1]), s[2], s[3], None if s[4] is None else round(float(s[4]), 9))
+        for k, s in sessions
+    ]
+    got = S.stream_sessionize(spark, data_dir)
+    assert_same_rows([tuple(norm(v) for v in r) for r in got.collect()], expected, "stream_sessionize")
+    late = S.stream_late_events(spark, data_dir)
+    assert late.count() == len(dropped)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "sf_mid"])
+def test_stream_user_sessions_match_model(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    records = S.batched_topic(spark, data_dir)
+    sessions, _ = simulate(_rows(records, ["user_id"]), GAP, DELAY)
+    expected = [
+        (k[0], _ts(s[0]), _ts(s[1]), s[2], s[3], None if s[4] is None else round(float(s[4]), 9),
+         len({m for m in s[5] if m is not None}))
+        for k, s in sessions
+    ]
+    got = S.stream_user_sessions(spark, data_dir)
+    assert_same_rows([tuple(norm(v) for v in r) for r in got.collect()], expected, "stream_user_sessions")
