@@ -11,6 +11,8 @@ from reelflow.operators.sessions import session_diff as diff_sessions
 from reelflow.operators.sessions import gap_sessions, sessionize
 from reelflow.plans import inputs
 from reelflow.plans.reference_sql import event_time_sql
+from reelflow.session import new_run_dir
+from reelflow.sinks.topic import publish_file_topic
 from reelflow.sources.tables import read_table
 
 PARSED_OUTPUT = msg.PARSED_COLUMNS
@@ -165,3 +167,10 @@ def session_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     v2 = topic_events(spark, data_dir).filter(F.col("version") == 2)
     actual = sessionize(v2)
     return diff_sessions(expected, actual)
+
+
+def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw event rows published as keyed JSON records to a fresh file topic, read back."""
+    topic = f"{new_run_dir(spark, 'topic')}/viewing-events"
+    publish_file_topic(spark, msg.encode_events(inputs.raw_events(spark, data_dir)), topic)
+    return spark.read.parquet(topic).select("key", "value", "partition")

@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelflow.operators.enrich import enrich_sessions
+from reelflow.operators.events import rounded_position
 from reelflow.operators.messages import canonical_topic_events, parse_topic_records
 from reelflow.sinks.sessions import upsert_sessions
 
+# With one stateful operator, judge late rows by the batch's own watermark (not the previous batch's).
+LATE_ROWS_BY_CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 GAP = "30 minutes"
 DELAY = "10 minutes"
 TRIGGER = "30 seconds"
@@ -53,9 +56,10 @@ def session_stream(records: DataFrame, gap: str = GAP, delay: str = DELAY, dedup
         F.max("event_time").alias("end_ts"),
         F.count(F.lit(1)).alias("event_count"),
         F.bool_or(F.coalesce(F.col("event_type") == "complete", F.lit(False))).alias("completed"),
-        F.max(F.col("position_sec").try_cast("decimal(10,1)")).alias("max_position"),
+        F.max(rounded_position(F.col("position_sec"))).alias("max_position"),
         F.max("duration_sec").alias("max_duration_sec"),
-    ).drop("session_window").withColumn("max_position_sec", F.col("max_position").cast("double"))
+        F.max("position_sec").alias("max_position_sec"),
+    ).drop("session_window")
 
 
 def _batch_writer(spark: SparkSession, staging_root: str, sessions_root: str,
@@ -101,6 +105,9 @@ def start_sessionizer(
     the sessions table on (user_id, movie_id, start_ts); the staging folder
     always receives each non-empty micro-batch under its batch id.
     """
+    if not dedupe:
+        for key, value in LATE_ROWS_BY_CURRENT_WATERMARK.items():
+            spark.conf.set(key, value)
     sessions = session_stream(records, dedupe=dedupe)
     writer = (
         sessions.writeStream.outputMode("append")
