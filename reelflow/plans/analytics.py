@@ -16,6 +16,7 @@ from reelflow.operators import events as ev
 from reelflow.operators import sessions as ses
 from reelflow.operators import trends as tr
 from reelflow.operators.catalogue import movie_catalogue as join_catalogue
+from reelflow.operators.recommend import recommend_movies as suggest
 from reelflow.plans import inputs
 from reelflow.plans.reference_sql import (
     CANONICAL_EVENTS_SQL, ENRICHED_SQL, LABELLED_SQL, LOADED_MOVIES_SQL, RUNTIMES_SQL,
@@ -381,3 +382,9 @@ def approx_completion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_top_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated ten movies with the most distinct viewers."""
     return ap.approx_top_movies(inputs.events(spark, data_dir))
+
+
+def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten unwatched movies per user from viewing and rating history."""
+    return suggest(inputs.sessions(spark, data_dir), read_table(spark, data_dir, "ratings"),
+                   inputs.movies(spark, data_dir))

@@ -190,3 +190,54 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "chunk_load")
     load_events(spark, raw, out, mode="chunk")
     return q.chunk_verdicts(q.event_reasons(raw))
+
+
+# Column types, NOT NULL columns and keys of the precomputed summary tables.
+SUMMARY_TABLES = {
+    "movie_segment_heatmap": {
+        "columns": [("movie_id", "bigint"), ("movie_title", "string"), ("genre", "string"),
+                    ("segment_index", "int"), ("watch_count", "bigint"), ("is_peak_segment", "boolean")],
+        "not_null": ["movie_id", "segment_index", "watch_count", "is_peak_segment"],
+        "key": ["movie_id", "segment_index"],
+    },
+    "user_movie_engagement_summary": {
+        "columns": [("user_id", "bigint"), ("movie_id", "bigint"), ("movie_title", "string"),
+                    ("genre", "string"), ("total_sessions", "int"), ("avg_completion", "decimal(5,4)"),
+                    ("last_completion", "decimal(5,4)"), ("user_rating", "decimal(2,1)"),
+                    ("completed_fully", "boolean"), ("is_rewatch", "boolean")],
+        "not_null": ["user_id", "movie_id"],
+        "key": ["user_id", "movie_id"],
+    },
+}
+
+
+def load_summary_file(spark: SparkSession, path: str, table: str, out_root: str) -> tuple[int, bool]:
+    """Load one summary CSV into its table by column position, all or nothing.
+
+    The header line is skipped unchecked. Any NOT NULL, type or key violation
+    leaves the table without this file's rows; otherwise the table is
+    replaced by them. Returns (rows loaded, loaded).
+    """
+    spec = SUMMARY_TABLES[table]
+    text = spark.read.schema(", ".join(f"`{c}` string" for c, _ in spec["columns"])).option(
+        "header", True).option("escape", '"').option("multiLine", True).csv(path)
+    typed = text.select(*[F.col(c).try_cast(t).alias(c) for c, t in spec["columns"]],
+                        *[F.col(c).alias(f"_raw_{c}") for c, _ in spec["columns"]])
+    bad_type = [F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull() for c, _ in spec["columns"]]
+    bad_null = [F.col(c).isNull() for c in spec["not_null"]]
+    violation = bad_type[0]
+    for cond in bad_type[1:] + bad_null:
+        violation = violation | cond
+    counts = typed.agg(F.count(F.lit(1)).alias("n"), F.count_if(violation).alias("bad")).collect()[0]
+    repeated = typed.groupBy(*spec["key"]).count().filter("count > 1").limit(1).count()
+    if counts["bad"] or repeated:
+        return 0, False
+    target = CommittedTable(spark, f"{out_root}/{table}")
+    target.write(typed.select(*[c for c, _ in spec["columns"]]), validate=require_unique(spec["key"]))
+    return counts["n"], True
+
+
+def load_summary_files(spark: SparkSession, files: dict[str, str], out_root: str) -> DataFrame:
+    """Load each summary file into its table; one report row per table."""
+    report = [(table, *load_summary_file(spark, path, table, out_root)) for table, path in files.items()]
+    return spark.createDataFrame(report, "table_name string, rows_loaded bigint, loaded boolean")
