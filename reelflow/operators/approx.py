@@ -1,7 +1,10 @@
 """Approximate aggregates with bounded error: distinct viewers, quantiles, top movies.
 
-HyperLogLog++ counts and Greenwald-Khanna quantiles are mergeable partial
-aggregates, so each costs one small shuffle however large the input.
+Distinct counts use HLL sketches (``hll_sketch_agg``): compact, exact while a
+group is small, and mergeable, so daily sketches can be stored and unioned
+into any longer period. Quantiles use Greenwald-Khanna summaries
+(``percentile_approx``). All are partial aggregates: one small shuffle
+however large the input.
 """
 
 from __future__ import annotations
@@ -11,8 +14,8 @@ from pyspark.sql import functions as F
 
 from reelflow.functions.text import genre_buckets
 
-# Relative standard deviation of the distinct counts; 0.5% keeps 2% bounds at four sigma.
-DISTINCT_RSD = 0.005
+# log2 of the HLL sketch size: 2^14 buckets give a relative error near 0.8%.
+SKETCH_LG_K = 14
 # Quantile sketch accuracy: rank error is about 1 / accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -21,10 +24,22 @@ def _viewer_events(events: DataFrame) -> DataFrame:
     return events.filter(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
 
 
-def approx_daily_viewers(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct users per UTC day."""
+def distinct_estimate(col: str, lg_k: int = SKETCH_LG_K):
+    """Estimated distinct count of ``col`` in a group, from an HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def daily_viewer_sketches(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One mergeable HLL sketch of the viewers of each UTC day, to store and union later."""
     return _viewer_events(events).groupBy(F.to_date("event_time").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_est")
+        F.hll_sketch_agg("user_id", lg_k).alias("viewers_sketch")
+    )
+
+
+def approx_daily_viewers(events: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct users per UTC day."""
+    return daily_viewer_sketches(events, lg_k).select(
+        "day", F.hll_sketch_estimate("viewers_sketch").cast("double").alias("viewers_est")
     )
 
 
@@ -40,9 +55,7 @@ def approx_completion_quantiles(enriched: DataFrame, accuracy: int = QUANTILE_AC
     )
 
 
-def approx_top_movies(events: DataFrame, k: int = 10, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_top_movies(events: DataFrame, k: int = 10, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """The k movies with the most estimated distinct viewers (a top-k report)."""
-    est = _viewer_events(events).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("viewers_est")
-    )
+    est = _viewer_events(events).groupBy("movie_id").agg(distinct_estimate("user_id", lg_k).alias("viewers_est"))
     return est.orderBy(F.desc("viewers_est"), "movie_id").limit(k)

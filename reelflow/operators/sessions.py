@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_GAP_SECONDS = 1800
 DEFAULT_CHUNK_SECONDS = 3600
-# Bucket width for interval-overlap joins between two session sets.
-OVERLAP_BUCKET_SECONDS = 3600
 
 SESSION_COLUMNS = ["start_ts", "end_ts", "event_count", "completed", "max_position_sec"]
 
@@ -160,35 +158,36 @@ def session_sequence(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _bucketed(sessions: DataFrame, bucket_seconds: int, start: str = "start_ts", end: str = "end_ts") -> DataFrame:
-    lo = F.floor(F.unix_micros(start) / F.lit(bucket_seconds * 1_000_000))
-    hi = F.floor(F.unix_micros(end) / F.lit(bucket_seconds * 1_000_000))
-    return sessions.withColumn("_bucket", F.explode(F.sequence(lo, hi)))
+def overlap_counts(queries: DataFrame, targets: DataFrame, keys: list[str], query_id: str) -> DataFrame:
+    """For each query interval, how many target intervals of the same key it meets (closed intervals).
 
-
-def overlapping_pairs(
-    left: DataFrame, right: DataFrame, left_id: str, right_id: str,
-    bucket_seconds: int = OVERLAP_BUCKET_SECONDS,
-) -> DataFrame:
-    """Distinct (left_id, right_id) pairs of sessions of one user and movie whose closed intervals meet.
-
-    Each interval is listed under every time bucket it touches, and the join is
-    an equi-join on (user, movie, bucket) followed by the overlap test, so only
-    sessions near each other in time are ever paired.
+    A target [s, e] meets a query [qs, qe] exactly when s <= qe and e >= qs,
+    so the count is #(target starts <= qe) - #(target ends < qs). Both are
+    running counts over one time line per key holding the targets' ends and
+    the queries' ends, so no pair of intervals is ever formed and a long
+    interval costs two rows, whatever it spans. Ties: a target start counts
+    at an equal qe, a target end does not count at an equal qs.
     """
-    lb = _bucketed(left.select("user_id", "movie_id", "start_ts", "end_ts", left_id), bucket_seconds)
-    rb = _bucketed(
-        right.select(
-            F.col("user_id").alias("_u"), F.col("movie_id").alias("_m"),
-            F.col("start_ts").alias("_s"), F.col("end_ts").alias("_e"), right_id,
-        ),
-        bucket_seconds, "_s", "_e",
-    ).withColumnRenamed("_bucket", "_rbucket")
-    cond = (
-        (lb.user_id == rb._u) & (lb.movie_id == rb._m) & (lb._bucket == rb._rbucket)
-        & (lb.start_ts <= rb._e) & (rb._s <= lb.end_ts)
+    def points(df, col, kind, prio, with_id):
+        cols = [*keys, F.col(col).alias("_p"), F.lit(kind).alias("_kind"), F.lit(prio).alias("_prio")]
+        cols.append(F.col(query_id) if with_id else F.lit(None).cast(queries.schema[query_id].dataType).alias(query_id))
+        return df.select(*cols)
+
+    line = (
+        points(targets, "start_ts", "ts", 0, False)
+        .unionByName(points(queries, "end_ts", "qe", 1, True))
+        .unionByName(points(queries, "start_ts", "qs", 2, True))
+        .unionByName(points(targets, "end_ts", "te", 3, False))
+    )
+    w = Window.partitionBy(*keys).orderBy("_p", "_prio").rowsBetween(Window.unboundedPreceding, 0)
+    counted = line.withColumn("_starts", F.sum((F.col("_kind") == "ts").cast("long")).over(w)).withColumn(
+        "_ends", F.sum((F.col("_kind") == "te").cast("long")).over(w)
     )
-    return lb.join(rb, cond).select(left_id, right_id).distinct()
+    per_query = counted.filter(F.col("_kind").isin("qs", "qe")).groupBy(query_id).agg(
+        F.max(F.when(F.col("_kind") == "qe", F.col("_starts"))).alias("_s"),
+        F.max(F.when(F.col("_kind") == "qs", F.col("_ends"))).alias("_e"),
+    )
+    return per_query.select(query_id, (F.col("_s") - F.col("_e")).alias("overlaps"))
 
 
 def session_accuracy(computed: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -196,24 +195,26 @@ def session_accuracy(computed: DataFrame, labelled: DataFrame) -> DataFrame:
 
     exact: labelled sessions with a computed one of equal key, start and end;
     split: labelled sessions overlapping two or more computed ones; merged:
-    computed sessions overlapping two or more labelled ones.
+    computed sessions overlapping two or more labelled ones. Overlaps are
+    counted on a per-(user, movie) time line, never by pairing sessions. A
+    NULL movie id is a key value of its own, as in sessionizing.
     """
+    keys = ["user_id", "movie_id"]
     comp = computed.filter(F.col("user_id").isNotNull()).select(
-        "user_id", "movie_id", "start_ts", "end_ts"
-    ).withColumn("_cid", F.struct("user_id", "movie_id", "start_ts"))
+        *keys, "start_ts", "end_ts", F.struct("user_id", "movie_id", "start_ts").alias("_cid")
+    )
     lab = labelled.filter(F.col("user_id").isNotNull()).select(
-        "user_id", "movie_id", "session_id", "start_ts", "end_ts"
-    ).withColumn("_lid", F.struct("user_id", "movie_id", "session_id"))
-
-    exact = lab.join(
-        comp.select("user_id", "movie_id", "start_ts", "end_ts"),
-        ["user_id", "movie_id", "start_ts", "end_ts"],
-        "left_semi",
+        *keys, "session_id", "start_ts", "end_ts",
+        F.struct("user_id", "movie_id", "session_id").alias("_lid"),
     )
-    pairs = overlapping_pairs(lab, comp, "_lid", "_cid")
-    split = pairs.groupBy("_lid").count().filter("count >= 2")
-    merged = pairs.groupBy("_cid").count().filter("count >= 2")
-
+    c = comp.select(*[F.col(k).alias(f"_c_{k}") for k in [*keys, "start_ts", "end_ts"]])
+    same = None
+    for k in [*keys, "start_ts", "end_ts"]:
+        term = lab[k].eqNullSafe(c[f"_c_{k}"])
+        same = term if same is None else same & term
+    exact = lab.join(c, same, "left_semi")
+    split = overlap_counts(lab, comp, keys, "_lid").filter("overlaps >= 2")
+    merged = overlap_counts(comp, lab, keys, "_cid").filter("overlaps >= 2")
     tagged = (
         comp.select(F.lit("computed").alias("_k"))
         .unionByName(lab.select(F.lit("labelled").alias("_k")))

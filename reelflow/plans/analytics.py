@@ -249,13 +249,13 @@ WITH c AS (SELECT * FROM ({SESSIONS_SQL}) WHERE user_id IS NOT NULL),
 l AS (SELECT * FROM ({LABELLED_SQL}) WHERE user_id IS NOT NULL),
 pairs AS (
   SELECT l.user_id, l.movie_id, l.session_id, c.start_ts AS c_start
-  FROM l JOIN c ON l.user_id = c.user_id AND l.movie_id = c.movie_id
+  FROM l JOIN c ON l.user_id = c.user_id AND l.movie_id IS NOT DISTINCT FROM c.movie_id
    AND l.start_ts <= c.end_ts AND c.start_ts <= l.end_ts
 ), k AS (
   SELECT (SELECT count(*) FROM c) AS computed,
          (SELECT count(*) FROM l) AS labelled,
          (SELECT count(*) FROM l WHERE EXISTS (SELECT 1 FROM c WHERE c.user_id = l.user_id
-            AND c.movie_id = l.movie_id AND c.start_ts = l.start_ts AND c.end_ts = l.end_ts)) AS exact,
+            AND c.movie_id IS NOT DISTINCT FROM l.movie_id AND c.start_ts = l.start_ts AND c.end_ts = l.end_ts)) AS exact,
          (SELECT count(*) FROM (SELECT 1 FROM pairs GROUP BY user_id, movie_id, session_id HAVING count(*) >= 2)) AS split,
          (SELECT count(*) FROM (SELECT 1 FROM pairs GROUP BY user_id, movie_id, c_start HAVING count(*) >= 2)) AS merged
 )

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,9 @@ def minute_batches(df: DataFrame, time_col: str = "received_at") -> DataFrame:
 
 
 def batched_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return minute_batches(topic_events(spark, data_dir).filter(F.col("event_time").isNotNull()))
+    """Timed topic events tagged with their minute batch, parsed once and kept for the replay's passes."""
+    parsed = minute_batches(topic_events(spark, data_dir).filter(F.col("event_time").isNotNull()))
+    return parsed.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, events: DataFrame | None = None) -> DataFrame:

@@ -12,7 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from reelflow.session import use_utc
 
 
+def widen(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when its files give fewer splits than that.
+
+    A table stored as a few unsplittable files (one row group each) would
+    otherwise run every row-level expression before the first shuffle in a
+    handful of tasks. Large tables have far more splits than cores and are
+    left as they are, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the stored table ``name`` from ``data_dir``."""
     use_utc(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return widen(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
