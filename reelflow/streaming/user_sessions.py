@@ -5,6 +5,12 @@ micro-batch merges the user's new events into that list (a late event that
 bridges two open sessions merges them), emits the sessions the watermark has
 passed, and sets an event-time timeout at the earliest remaining close time,
 so an idle user's sessions are emitted when the watermark moves on.
+
+Spark drops rows older than the watermark before a stateful function sees
+them, whereas a session window keeps a row until its time plus the gap has
+passed the watermark. So the stream is watermarked with the delay plus the
+gap, and the function adds the gap back: a row is dropped, and a session
+closes, once its time plus the gap is at or behind ``max event time - delay``.
 """
 
 from __future__ import annotations
@@ -16,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from reelflow.streaming.sessionizer import DELAY, topic_events
+from reelflow.streaming.sessionizer import topic_events
 
 GAP_SEC = 1800
+DELAY_SEC = 600
 OUTPUT_SCHEMA = (
     "user_id bigint, start_ts timestamp, end_ts timestamp, event_count bigint, completed boolean, "
     "max_position_sec double, movie_count bigint"
@@ -62,7 +69,8 @@ def make_user_session_fn(gap_sec: int = GAP_SEC):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (user_id,) = key
         sessions = _from_state(state)
-        watermark_us = state.getCurrentWatermarkMs() * 1000
+        shifted_ms = state.getCurrentWatermarkMs()
+        watermark_us = shifted_ms * 1000 + gap_us if shifted_ms > 0 else 0
         for pdf in batches:
             for row in pdf.itertuples(index=False):
                 t = int(row.t_us)
@@ -76,7 +84,7 @@ def make_user_session_fn(gap_sec: int = GAP_SEC):
         still_open = [s for s in sessions if not (watermark_us > 0 and s[1] + gap_us <= watermark_us)]
         if still_open:
             state.update(_to_state(still_open))
-            state.setTimeoutTimestamp(min(s[1] for s in still_open) // 1000 + gap_sec * 1000)
+            state.setTimeoutTimestamp(max(min(s[1] for s in still_open) // 1000, shifted_ms + 1))
         else:
             state.remove()
         if closed:
@@ -93,9 +101,9 @@ def make_user_session_fn(gap_sec: int = GAP_SEC):
     return update
 
 
-def user_session_stream(records: DataFrame, gap_sec: int = GAP_SEC, delay: str = DELAY) -> DataFrame:
+def user_session_stream(records: DataFrame, gap_sec: int = GAP_SEC, delay_sec: int = DELAY_SEC) -> DataFrame:
     """Closed per-user sessions of a stream of topic records."""
-    events = topic_events(records).withWatermark("event_time", delay).select(
+    events = topic_events(records).withWatermark("event_time", f"{delay_sec + gap_sec} seconds").select(
         "user_id", "movie_id", "event_type", "position_sec", "event_time",
         F.unix_micros("event_time").alias("t_us"),
     )
