@@ -54,6 +54,9 @@ def drop_late(
     return joined.filter(~late), joined.filter(late)
 
 
+CHUNK_SECONDS = 6 * 3600
+
+
 def replay_sessions(
     records: DataFrame,
     keys: list[str],
@@ -66,6 +69,7 @@ def replay_sessions(
     count_movies: bool = False,
     with_position: bool = True,
     marks: DataFrame | None = None,
+    chunk_sec: int = CHUNK_SECONDS,
 ) -> DataFrame:
     """Sessions a streaming session-window query emits when ``records`` arrive in batches.
 
@@ -73,19 +77,33 @@ def replay_sessions(
     records of equal time. Rows with a NULL time are left out. ``marks`` may
     supply watermarks computed over a wider record set (records the stream
     saw but this replay drops earlier, such as duplicates).
+
+    No key is ordered as a whole: records are windowed per key and time
+    chunk, each chunk also seeing the first ``gap`` of the next chunk (the
+    only records a split decision can look at), and local sessions are then
+    joined across chunk borders over one row per local session.
     """
+    if chunk_sec < gap_sec:
+        raise ValueError("chunks must be at least one gap long")
     timed = records.filter(F.col(time_col).isNotNull())
     if marks is None:
         marks = batch_watermarks(timed, batch_col, delay_sec, time_col)
     kept, _ = drop_late(timed, marks, batch_col, gap_sec, time_col)
-    gap_us = gap_sec * MICROS
-    t = F.unix_micros(time_col)
-    kept = kept.withColumn("_t", t)
-    by_time = Window.partitionBy(*keys).orderBy("_t", batch_col, *order_cols)
-    ahead = Window.partitionBy(*keys).orderBy("_t").rangeBetween(1, gap_us)
+    gap_us, chunk_us = gap_sec * MICROS, chunk_sec * MICROS
+    kept = kept.withColumn("_t", F.unix_micros(time_col)).withColumn(
+        "_chunk", F.floor(F.col("_t") / F.lit(chunk_us))
+    )
+    halo = kept.filter(F.col("_t") - F.col("_chunk") * F.lit(chunk_us) <= F.lit(gap_us)).withColumn(
+        "_chunk", F.col("_chunk") - 1
+    )
+    rows = kept.withColumn("_halo", F.lit(False)).unionByName(halo.withColumn("_halo", F.lit(True)))
+    part = [*keys, "_chunk"]
+    by_time = Window.partitionBy(*part).orderBy("_t", batch_col, *order_cols)
+    ahead = Window.partitionBy(*part).orderBy("_t").rangeBetween(1, gap_us)
     flagged = (
-        kept.withColumn("_next_t", F.lead("_t").over(by_time))
+        rows.withColumn("_next_t", F.lead("_t").over(by_time))
         .withColumn("_next_b", F.lead(batch_col).over(by_time))
+        .withColumn("_next_halo", F.lead("_halo").over(by_time))
         .withColumn("_m", F.least(F.col("_next_b"), F.min(batch_col).over(ahead)))
     )
     prev_marks = marks.select(F.col(batch_col).alias("_m"), F.col("_wm_prev").alias("_wm_before_m"))
@@ -96,24 +114,48 @@ def replay_sessions(
     split_after = F.col("_next_t").isNotNull() & (
         ((F.col("_next_t") - F.col("_t")) > F.lit(gap_us)) | closed
     )
-    numbered = flagged.withColumn("_split", split_after.cast("int")).withColumn(
-        "_session",
-        F.coalesce(F.sum("_split").over(by_time.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    numbered = (
+        flagged.withColumn("_split", split_after)
+        .withColumn(
+            "_local",
+            F.coalesce(
+                F.sum(F.col("_split").cast("int")).over(by_time.rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ),
+        )
+        .filter(~F.col("_halo"))
+        .withColumn("_continues", F.coalesce(F.col("_next_halo") & ~F.col("_split"), F.lit(False)))
     )
-    aggs = [
+    complete = F.coalesce(F.col("event_type") == "complete", F.lit(False))
+    local_aggs = [
         F.min(time_col).alias("start_ts"),
         F.max(time_col).alias("end_ts"),
         F.count(F.lit(1)).alias("event_count"),
-        F.bool_or(F.coalesce(F.col("event_type") == "complete", F.lit(False))).alias("completed"),
+        F.bool_or(complete).alias("completed"),
+        F.bool_or("_continues").alias("_continues"),
+    ]
+    if with_position:
+        local_aggs += [F.max("position_sec").alias("max_position"), F.max("duration_sec").alias("max_duration_sec")]
+    if count_movies:
+        local_aggs.append(F.collect_set("movie_id").alias("_movies"))
+    local = numbered.groupBy(*part, "_local").agg(*local_aggs)
+
+    per_key = Window.partitionBy(*keys).orderBy("_chunk", "_local")
+    opens = F.coalesce(~F.lag("_continues").over(per_key), F.lit(True))
+    joined = local.withColumn("_opens", opens.cast("int")).withColumn(
+        "_session", F.sum("_opens").over(per_key.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    aggs = [
+        F.min("start_ts").alias("start_ts"),
+        F.max("end_ts").alias("end_ts"),
+        F.sum("event_count").alias("event_count"),
+        F.bool_or("completed").alias("completed"),
     ]
     if with_position:
-        aggs += [
-            F.max("position_sec").alias("max_position"),
-            F.max("duration_sec").alias("max_duration_sec"),
-        ]
+        aggs += [F.max("max_position").alias("max_position"), F.max("max_duration_sec").alias("max_duration_sec")]
     if count_movies:
-        aggs.append(F.count_distinct("movie_id").alias("movie_count"))
-    out = numbered.groupBy(*keys, "_session").agg(*aggs).drop("_session")
+        aggs.append(F.size(F.array_distinct(F.flatten(F.collect_list("_movies")))).cast("bigint").alias("movie_count"))
+    out = joined.groupBy(*keys, "_session").agg(*aggs).drop("_session")
     if with_position:
         out = out.withColumn("max_position_sec", F.col("max_position").cast("double"))
     return out

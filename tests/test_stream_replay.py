@@ -59,3 +59,16 @@ def test_stream_user_sessions_match_model(spark, request, which):
     ]
     got = S.stream_user_sessions(spark, data_dir)
     assert_same_rows([tuple(norm(v) for v in r) for r in got.collect()], expected, "stream_user_sessions")
+
+
+@pytest.mark.parametrize("chunk_sec", [1800, 3600])
+def test_small_chunks_give_the_same_sessions(spark, sf_mid, chunk_sec):
+    from reelflow.operators import replay as rp
+
+    records = S.batched_topic(spark, sf_mid)
+    cols = ["user_id", "movie_id", "start_ts", "end_ts", "event_count", "completed"]
+    wide = rp.replay_sessions(records, ["user_id", "movie_id"], 1800, 600, S.BATCH, S.ARRIVAL_ORDER)
+    small = rp.replay_sessions(records, ["user_id", "movie_id"], 1800, 600, S.BATCH, S.ARRIVAL_ORDER,
+                               chunk_sec=chunk_sec)
+    assert_same_rows([tuple(norm(r[c]) for c in cols) for r in small.collect()],
+                     [tuple(norm(r[c]) for c in cols) for r in wide.collect()], "chunks")
