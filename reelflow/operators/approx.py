@@ -59,3 +59,16 @@ def approx_top_movies(events: DataFrame, k: int = 10, lg_k: int = SKETCH_LG_K) -
     """The k movies with the most estimated distinct viewers (a top-k report)."""
     est = _viewer_events(events).groupBy("movie_id").agg(distinct_estimate("user_id", lg_k).alias("viewers_est"))
     return est.orderBy(F.desc("viewers_est"), "movie_id").limit(k)
+
+
+def weekly_viewers_from_sketches(daily: DataFrame) -> DataFrame:
+    """Estimated distinct viewers per ISO week (starting Monday), by unioning stored daily sketches.
+
+    Only one sketch per day is read, so a week's audience is estimated
+    without going back to the events.
+    """
+    week = F.date_trunc("week", F.col("day")).cast("date")
+    return daily.groupBy(week.alias("week_start")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("viewers_sketch")).cast("double").alias("viewers_est"),
+        F.count(F.lit(1)).alias("days"),
+    )

@@ -388,3 +388,8 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten unwatched movies per user from viewing and rating history."""
     return suggest(inputs.sessions(spark, data_dir), read_table(spark, data_dir, "ratings"),
                    inputs.movies(spark, data_dir))
+
+
+def approx_weekly_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct viewers per ISO week, merged from daily viewer sketches."""
+    return ap.weekly_viewers_from_sketches(ap.daily_viewer_sketches(inputs.events(spark, data_dir)))

@@ -119,7 +119,11 @@ class CommittedTable:
         """
         run = uuid.uuid4().hex[:16]
         parts = ["run"] if self.part_col is None else [self.part_col, "run"]
-        df.withColumn("run", F.lit(run)).write.mode("append").partitionBy(*parts).parquet(self.root)
+        # Let AQE size the files: rebalancing on the partition column packs each
+        # partition into few files and splits an oversized one, instead of every
+        # task writing a small file into every partition.
+        balanced = df.hint("rebalance") if self.part_col is None else df.hint("rebalance", self.part_col)
+        balanced.withColumn("run", F.lit(run)).write.mode("append").partitionBy(*parts).parquet(self.root)
         pattern = self._folder("*", run)
         written: list[str] = []
         if _glob_exists(self.spark, pattern):
@@ -161,10 +165,8 @@ def require_unique(keys: list[str]) -> Callable[[DataFrame], None]:
     """A validation that fails when two rows share ``keys`` or a key column is NULL."""
 
     def check(df: DataFrame) -> None:
-        bad = (
-            df.groupBy(*keys).count().filter("count > 1").limit(1).count()
-            + df.filter(" OR ".join(f"`{k}` IS NULL" for k in keys)).limit(1).count()
-        )
+        missing = " OR ".join(f"`{k}` IS NULL" for k in keys)
+        bad = df.groupBy(*keys).count().filter(f"count > 1 OR {missing}").limit(1).count()
         if bad:
             raise ValueError(f"refusing to commit: rows repeat or miss the key {keys}")
 

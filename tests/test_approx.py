@@ -49,3 +49,13 @@ def test_top_movies_within_bounds(spark, sf_mid):
     for r in got:
         assert exact[r["movie_id"]] >= 0.98 * tenth
         assert abs(r["viewers_est"] - exact[r["movie_id"]]) <= 0.02 * exact[r["movie_id"]]
+
+
+def test_weekly_viewers_from_daily_sketches(spark, sf_mid):
+    got = {r["week_start"]: r["viewers_est"] for r in A.approx_weekly_viewers(spark, sf_mid).collect()}
+    exact = dict(duck(sf_mid).sql(
+        f"SELECT CAST(date_trunc('week', event_date) AS DATE), count(DISTINCT user_id) FROM ({A.CANONICAL_EVENTS_SQL}) "
+        "WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1").fetchall())
+    assert set(got) == set(exact)
+    for week, n in exact.items():
+        assert abs(got[week] - n) <= 0.05 * n
