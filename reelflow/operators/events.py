@@ -121,13 +121,26 @@ def dedupe_viewing_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def lookup_rows(df: DataFrame, time_col: str = "event_time", start=None, end=None, **equal) -> DataFrame:
+    """Rows matching every ``column=value`` given and, optionally, start <= time < end.
+
+    Plain filters: on a table partitioned by date and stored sorted by user
+    and movie, Spark prunes partitions and skips row groups for them, which is
+    what the old per-column indexes served.
+    """
+    cond = F.lit(True)
+    for name, value in equal.items():
+        cond = cond & (F.col(name) == F.lit(value))
+    if start is not None:
+        cond = cond & (F.col(time_col) >= F.lit(start).cast("timestamp"))
+    if end is not None:
+        cond = cond & (F.col(time_col) < F.lit(end).cast("timestamp"))
+    return df.filter(cond)
+
+
 def lookup_events(events: DataFrame, user_id: int, start, end) -> DataFrame:
     """One user's canonical events with start <= event_time < end (repeats kept)."""
-    return events.filter(
-        (F.col("user_id") == user_id)
-        & (F.col("event_time") >= F.lit(start).cast("timestamp"))
-        & (F.col("event_time") < F.lit(end).cast("timestamp"))
-    ).select(
+    return lookup_rows(events, start=start, end=end, user_id=user_id).select(
         "src_file", "src_row", "event_id", "movie_id", "session_id", "event_type",
         "event_time", "position_sec",
     )

@@ -202,3 +202,18 @@ def test_idle_gaps_across_chunks(spark):
     ev = _events(spark, [(1, 1, s, "play", 1.0) for s in (0, 60, 3700, 3700, 9000)])
     gaps = sorted(r[0] for r in q.idle_gaps(ev, ["user_id", "movie_id"]).collect())
     assert gaps == [0.0, 60.0, 3640.0, 5300.0]
+
+
+def test_catalogue_csv_keeps_text_and_lines(spark, tmp_path):
+    # Made-up catalogue file for the test: quoted comma, doubled quotes, Korean text, padded ids.
+    (tmp_path / "links.csv").write_text('movieId,imdbId,tmdbId\n1,0012345,\n2,"0000007",99\n', encoding="utf-8")
+    (tmp_path / "movies.csv").write_text(
+        'movieId,title,genres\n1,"Electric, Bridge (1952)",Drama\n2,"The ""Quiet"" 다리 (2001)",(no genres listed)\n',
+        encoding="utf-8")
+    from reelflow.sources.catalogue_files import read_catalogue_file
+
+    links = {r["movie_id"]: r for r in read_catalogue_file(spark, str(tmp_path / "links.csv"), "links").collect()}
+    assert links[1]["imdb_id"] == "0012345" and links[1]["tmdb_id"] is None and links[2]["line_no"] == 2
+    movies = {r["movie_id"]: r for r in read_catalogue_file(spark, str(tmp_path / "movies.csv"), "movies").collect()}
+    assert movies[1]["title"] == "Electric, Bridge (1952)"
+    assert movies[2]["title"] == 'The "Quiet" 다리 (2001)'
