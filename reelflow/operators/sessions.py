@@ -158,36 +158,44 @@ def session_sequence(sessions: DataFrame) -> DataFrame:
     )
 
 
-def overlap_counts(queries: DataFrame, targets: DataFrame, keys: list[str], query_id: str) -> DataFrame:
-    """For each query interval, how many target intervals of the same key it meets (closed intervals).
-
-    A target [s, e] meets a query [qs, qe] exactly when s <= qe and e >= qs,
-    so the count is #(target starts <= qe) - #(target ends < qs). Both are
-    running counts over one time line per key holding the targets' ends and
-    the queries' ends, so no pair of intervals is ever formed and a long
-    interval costs two rows, whatever it spans. Ties: a target start counts
-    at an equal qe, a target end does not count at an equal qs.
+def mutual_overlap_counts(left: DataFrame, right: DataFrame, keys: list[str],
+                          left_id: str, right_id: str) -> tuple[DataFrame, DataFrame]:
+    """For every interval of each side, how many intervals of the other side it meets (closed intervals).
+
+    A [s, e] meets [qs, qe] exactly when s <= qe and e >= qs, so the count is
+    #(other starts <= qe) - #(other ends < qs). All starts and ends of both
+    sides go on one time line per key, starts before ends at equal times, and
+    four running counts answer both directions from a single sort. No pair of
+    intervals is ever formed, and a long interval costs two rows. Returns
+    (left counts, right counts), each with the interval's id as JSON text.
     """
-    def points(df, col, kind, prio, with_id):
-        cols = [*keys, F.col(col).alias("_p"), F.lit(kind).alias("_kind"), F.lit(prio).alias("_prio")]
-        cols.append(F.col(query_id) if with_id else F.lit(None).cast(queries.schema[query_id].dataType).alias(query_id))
-        return df.select(*cols)
-
-    line = (
-        points(targets, "start_ts", "ts", 0, False)
-        .unionByName(points(queries, "end_ts", "qe", 1, True))
-        .unionByName(points(queries, "start_ts", "qs", 2, True))
-        .unionByName(points(targets, "end_ts", "te", 3, False))
+    def points(df: DataFrame, side: str, id_col: str) -> DataFrame:
+        ident = F.to_json(F.struct(F.col(id_col))).alias("_id")
+        starts = df.select(*keys, F.col("start_ts").alias("_p"), F.lit(0).alias("_end"), ident)
+        ends = df.select(*keys, F.col("end_ts").alias("_p"), F.lit(1).alias("_end"), ident)
+        return starts.unionByName(ends).withColumn("_side", F.lit(side))
+
+    line = points(left, "L", left_id).unionByName(points(right, "R", right_id))
+    w = Window.partitionBy(*keys).orderBy("_p", "_end").rowsBetween(Window.unboundedPreceding, 0)
+
+    def running(side: str, end: int):
+        return F.sum(((F.col("_side") == side) & (F.col("_end") == end)).cast("long")).over(w)
+
+    counted = line.select(
+        "_side", "_end", "_id",
+        running("L", 0).alias("_ls"), running("L", 1).alias("_le"),
+        running("R", 0).alias("_rs"), running("R", 1).alias("_re"),
     )
-    w = Window.partitionBy(*keys).orderBy("_p", "_prio").rowsBetween(Window.unboundedPreceding, 0)
-    counted = line.withColumn("_starts", F.sum((F.col("_kind") == "ts").cast("long")).over(w)).withColumn(
-        "_ends", F.sum((F.col("_kind") == "te").cast("long")).over(w)
+    other_starts = F.when(F.col("_side") == "L", F.col("_rs")).otherwise(F.col("_ls"))
+    other_ends = F.when(F.col("_side") == "L", F.col("_re")).otherwise(F.col("_le"))
+    per = counted.groupBy("_side", "_id").agg(
+        F.max(F.when(F.col("_end") == 1, other_starts)).alias("_starts"),
+        F.max(F.when(F.col("_end") == 0, other_ends)).alias("_ends"),
+    ).select("_side", "_id", (F.col("_starts") - F.col("_ends")).alias("overlaps"))
+    return (
+        per.filter(F.col("_side") == "L").drop("_side"),
+        per.filter(F.col("_side") == "R").drop("_side"),
     )
-    per_query = counted.filter(F.col("_kind").isin("qs", "qe")).groupBy(query_id).agg(
-        F.max(F.when(F.col("_kind") == "qe", F.col("_starts"))).alias("_s"),
-        F.max(F.when(F.col("_kind") == "qs", F.col("_ends"))).alias("_e"),
-    )
-    return per_query.select(query_id, (F.col("_s") - F.col("_e")).alias("overlaps"))
 
 
 def session_accuracy(computed: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -213,8 +221,9 @@ def session_accuracy(computed: DataFrame, labelled: DataFrame) -> DataFrame:
         term = lab[k].eqNullSafe(c[f"_c_{k}"])
         same = term if same is None else same & term
     exact = lab.join(c, same, "left_semi")
-    split = overlap_counts(lab, comp, keys, "_lid").filter("overlaps >= 2")
-    merged = overlap_counts(comp, lab, keys, "_cid").filter("overlaps >= 2")
+    lab_counts, comp_counts = mutual_overlap_counts(lab, comp, keys, "_lid", "_cid")
+    split = lab_counts.filter("overlaps >= 2")
+    merged = comp_counts.filter("overlaps >= 2")
     tagged = (
         comp.select(F.lit("computed").alias("_k"))
         .unionByName(lab.select(F.lit("labelled").alias("_k")))
