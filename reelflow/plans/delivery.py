@@ -10,7 +10,7 @@ from reelflow.operators import messages as msg
 from reelflow.operators.sessions import session_diff as diff_sessions
 from reelflow.operators.sessions import gap_sessions, sessionize
 from reelflow.plans import inputs
-from reelflow.plans.reference_sql import event_time_sql
+from reelflow.plans.reference_sql import CANONICAL_EVENTS_SQL, event_time_sql, gap_sessions_sql
 from reelflow.session import new_run_dir
 from reelflow.sinks.topic import publish_file_topic
 from reelflow.sources.tables import read_table
@@ -174,3 +174,31 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = f"{new_run_dir(spark, 'topic')}/viewing-events"
     publish_file_topic(spark, msg.encode_events(inputs.raw_events(spark, data_dir)), topic)
     return spark.read.parquet(topic).select("key", "value", "partition")
+
+
+_DIFF_KEY = "user_id, movie_id, start_ts, end_ts, event_count"
+
+SESSION_DIFF_SQL = f"""
+WITH e AS (
+  SELECT {_DIFF_KEY}, count(*) AS n FROM ({gap_sessions_sql(f"""
+      SELECT c.* FROM ({CANONICAL_EVENTS_SQL}) c
+      WHERE EXISTS (SELECT 1 FROM experiments x WHERE c.event_time >= x.started_at
+                    AND (x.ended_at IS NULL OR c.event_time < x.ended_at))""")})
+  GROUP BY ALL
+), a AS (
+  SELECT {_DIFF_KEY}, count(*) AS n FROM ({gap_sessions_sql(f"SELECT * FROM ({TOPIC_EVENTS_SQL}) WHERE version = 2")})
+  GROUP BY ALL
+), j AS (
+  SELECT coalesce(e.user_id, a.user_id) AS user_id, coalesce(e.movie_id, a.movie_id) AS movie_id,
+         coalesce(e.start_ts, a.start_ts) AS start_ts, coalesce(e.end_ts, a.end_ts) AS end_ts,
+         coalesce(e.event_count, a.event_count) AS event_count,
+         coalesce(e.n, 0) AS en, coalesce(a.n, 0) AS an
+  FROM e FULL OUTER JOIN a
+    ON e.user_id IS NOT DISTINCT FROM a.user_id AND e.movie_id IS NOT DISTINCT FROM a.movie_id
+   AND e.start_ts = a.start_ts AND e.end_ts = a.end_ts AND e.event_count = a.event_count
+)
+SELECT user_id, movie_id, start_ts, end_ts, event_count,
+       CASE WHEN an < en THEN 'missing' WHEN an > en AND en > 0 THEN 'duplicate' ELSE 'unexpected' END AS status,
+       CAST(CASE WHEN an < en THEN en - an WHEN en > 0 THEN an - en ELSE an END AS BIGINT) AS copies
+FROM j WHERE an <> en
+"""

@@ -47,6 +47,27 @@ SELECT src_file, src_row, event_id, user_id, movie_id,
 FROM viewing_events
 """
 
+def gap_sessions_sql(events_sql: str) -> str:
+    """Gap sessions per (user, movie) of any event set with event_time, event_type, position_sec."""
+    return f"""
+WITH ev AS (
+  SELECT * FROM ({events_sql}) WHERE event_time IS NOT NULL
+), flagged AS (
+  SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                   OR epoch_us(event_time) - epoch_us(lag(event_time) OVER w) > 1800000000
+                 THEN 1 ELSE 0 END AS opens
+  FROM ev WINDOW w AS (PARTITION BY user_id, movie_id ORDER BY event_time)
+), numbered AS (
+  SELECT *, sum(opens) OVER (PARTITION BY user_id, movie_id ORDER BY event_time
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sn
+  FROM flagged
+)
+SELECT user_id, movie_id, min(event_time) AS start_ts, max(event_time) AS end_ts,
+       count(*) AS event_count, coalesce(bool_or(event_type = 'complete'), false) AS completed
+FROM numbered GROUP BY user_id, movie_id, sn
+"""
+
+
 # Gap sessions per (user, movie): a gap over 1800 s opens a session.
 SESSIONS_SQL = f"""
 WITH ev AS (

@@ -20,10 +20,12 @@ def widen(df: DataFrame) -> DataFrame:
     handful of tasks. Large tables have far more splits than cores and are
     left as they are, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without an RDD view (remote clients) plan the scan as stored
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

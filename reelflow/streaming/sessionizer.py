@@ -116,3 +116,12 @@ def start_sessionizer(
     )
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
     return writer.start()
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Late rows the stateful operators dropped, summed over the query's retained progress reports."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []):
+            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
+    return total

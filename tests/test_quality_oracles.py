@@ -21,6 +21,7 @@ CASES = [
     ("event_count_balance", D.event_count_balance, D.EVENT_COUNT_BALANCE_SQL),
     ("lateness_profile", D.lateness_profile, D.LATENESS_PROFILE_SQL),
     ("stream_lag", D.stream_lag, D.STREAM_LAG_SQL),
+    ("session_diff", D.session_diff, D.SESSION_DIFF_SQL),
     ("normalize_platforms", P.normalize_platforms, P.NORMALIZE_PLATFORMS_SQL),
     ("platform_ingest", P.platform_ingest, P.PLATFORM_INGEST_SQL),
 ]
