@@ -8,6 +8,7 @@ reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelflow.session import use_utc
 
@@ -32,3 +33,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the stored table ``name`` from ``data_dir``."""
     use_utc(spark)
     return widen(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+# Largest dimension (in rows) a join broadcasts to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a dimension for broadcast only after counting that it holds at most ``max_rows`` rows.
+
+    Beyond the bound the DataFrame is returned as is and Spark plans a
+    shuffle join, so a catalogue that grows never overwhelms executor memory.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
