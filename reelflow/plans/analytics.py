@@ -18,7 +18,7 @@ from reelflow.operators import trends as tr
 from reelflow.operators.catalogue import movie_catalogue as join_catalogue
 from reelflow.operators.recommend import recommend_movies as suggest
 from reelflow.plans import inputs
-from reelflow.plans.reference_sql import (
+from reelflow.plans.sql_statements import (
     CANONICAL_EVENTS_SQL, ENRICHED_SQL, LABELLED_SQL, LOADED_MOVIES_SQL, RUNTIMES_SQL,
     SESSIONS_SQL, event_time_sql, genre_buckets_sql, mean_rate_sql, rate_sql,
 )

@@ -10,7 +10,7 @@ from reelflow.operators import messages as msg
 from reelflow.operators.sessions import session_diff as diff_sessions
 from reelflow.operators.sessions import gap_sessions, sessionize
 from reelflow.plans import inputs
-from reelflow.plans.reference_sql import CANONICAL_EVENTS_SQL, event_time_sql, gap_sessions_sql
+from reelflow.plans.sql_statements import CANONICAL_EVENTS_SQL, event_time_sql, gap_sessions_sql
 from reelflow.session import new_run_dir
 from reelflow.sinks.topic import publish_file_topic
 from reelflow.sources.tables import read_table

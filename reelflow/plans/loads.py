@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelflow.operators import catalogue as cat
 from reelflow.operators import quality as q
 from reelflow.operators.events import CANONICAL_COLUMNS, canonical_events
-from reelflow.plans.reference_sql import LOADED_MOVIES_SQL
+from reelflow.plans.sql_statements import LOADED_MOVIES_SQL
 from reelflow.session import new_run_dir
 from reelflow.sinks.tables import CommittedTable, require_unique
 from reelflow.sources.tables import read_table

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelflow.operators import quality as q
 from reelflow.operators.catalogue import orphan_movie_refs as find_orphans
 from reelflow.plans import inputs
-from reelflow.plans.reference_sql import CANONICAL_EVENTS_SQL, event_time_sql
+from reelflow.plans.sql_statements import CANONICAL_EVENTS_SQL, event_time_sql
 from reelflow.schemas import EVENT_COLUMNS, LINEAGE_COLUMNS
 from reelflow.sources.tables import read_table
 

@@ -23,7 +23,7 @@ from reelflow.operators.events import rounded_position
 from reelflow.operators.messages import canonical_topic_events, parse_topic_records
 from reelflow.sinks.sessions import upsert_sessions
 
-# With one stateful operator, judge late rows by the batch's own watermark (not the previous batch's).
+# With one stateful operator, decide lateness by the batch's own watermark (not the previous batch's).
 LATE_ROWS_BY_CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 GAP = "30 minutes"
 DELAY = "10 minutes"

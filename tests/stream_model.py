@@ -1,4 +1,4 @@
-"""A plain-Python model of micro-batch session windows, used as the reference in tests.
+"""A plain-Python model of micro-batch session windows, used as the expected result in tests.
 
 It walks the batches in order: a batch's watermark is the greatest event time
 of earlier batches minus the delay; rows whose time plus the gap is not after

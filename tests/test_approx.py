@@ -21,7 +21,7 @@ def test_daily_viewers_within_five_percent(spark, sf_mid):
 def test_completion_quantiles_within_rank_bounds(spark, sf_mid):
     rows = A.approx_completion_quantiles(spark, sf_mid).collect()
     con = duck(sf_mid)
-    from reelflow.plans.reference_sql import ENRICHED_SQL, genre_buckets_sql
+    from reelflow.plans.sql_statements import ENRICHED_SQL, genre_buckets_sql
 
     values = {}
     for genre, rate in con.sql(
