@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import replay as rp
 from reelflow.operators.enrich import enrich_sessions
-from reelflow.operators.events import rounded_position
 from reelflow.plans import inputs
 from reelflow.plans.delivery import topic_events
 from reelflow.plans.platforms import normalized
@@ -96,10 +95,7 @@ def stream_dedup_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream sessions as rows of the sessions table, enriched with the static catalogue."""
-    records = batched_topic(spark, data_dir).withColumn(
-        "position_sec", rounded_position(F.col("position_sec"))
-    )
-    sessions = stream_sessions(spark, data_dir, records)
+    sessions = stream_sessions(spark, data_dir)
     stamp = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     return enrich_sessions(sessions, inputs.movies(spark, data_dir), inputs.runtimes(spark, data_dir), stamp)
 

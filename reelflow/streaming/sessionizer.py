@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelflow.operators.enrich import enrich_sessions
-from reelflow.operators.events import rounded_position
 from reelflow.operators.messages import canonical_topic_events, parse_topic_records
 from reelflow.sinks.sessions import upsert_sessions
 
@@ -56,7 +55,7 @@ def session_stream(records: DataFrame, gap: str = GAP, delay: str = DELAY, dedup
         F.max("event_time").alias("end_ts"),
         F.count(F.lit(1)).alias("event_count"),
         F.bool_or(F.coalesce(F.col("event_type") == "complete", F.lit(False))).alias("completed"),
-        F.max(rounded_position(F.col("position_sec"))).alias("max_position"),
+        F.max(F.col("position_sec").try_cast("decimal(20,6)")).alias("max_position"),
         F.max("duration_sec").alias("max_duration_sec"),
         F.max("position_sec").alias("max_position_sec"),
     ).drop("session_window")
