@@ -93,9 +93,15 @@ class CommittedTable:
                 live[value] = rec["run"]
         return live
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        """The live rows of the table; None when no commit has written any partition."""
+    def read(self, schema: str | None = None, values: Callable[[str], bool] | None = None) -> DataFrame | None:
+        """The live rows of the table, optionally of the partitions ``values`` accepts.
+
+        Only the selected partitions' folders are listed and read. None when
+        no committed partition is selected.
+        """
         live = self.live_runs()
+        if values is not None:
+            live = {v: r for v, r in live.items() if values(v)}
         if not live:
             return None
         paths = [self._folder(value, run) for value, run in sorted(live.items())]
@@ -161,12 +167,17 @@ def _glob_exists(spark: SparkSession, pattern: str) -> bool:
 COMMIT_SCHEMA = "seq long, run string, full boolean, replaced array<string>, written array<string>"
 
 
-def require_unique(keys: list[str]) -> Callable[[DataFrame], None]:
-    """A validation that fails when two rows share ``keys`` or a key column is NULL."""
+def require_unique(keys: list[str], not_null: list[str] | None = None) -> Callable[[DataFrame], None]:
+    """A validation that fails when two rows share ``keys`` (NULL equal to NULL) or a
+    ``not_null`` column (all keys unless given) is NULL."""
+    required = keys if not_null is None else not_null
 
     def check(df: DataFrame) -> None:
-        missing = " OR ".join(f"`{k}` IS NULL" for k in keys)
-        bad = df.groupBy(*keys).count().filter(f"count > 1 OR {missing}").limit(1).count()
+        missing = " OR ".join(f"`{k}` IS NULL" for k in required) or "false"
+        bad = df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.max(F.expr(missing).cast("int")).alias("_missing"),
+        ).filter("_n > 1 OR _missing = 1").limit(1).count()
         if bad:
             raise ValueError(f"refusing to commit: rows repeat or miss the key {keys}")
 
