@@ -12,18 +12,24 @@ from collections import defaultdict
 
 
 def simulate(rows, gap_us: int, delay_us: int):
-    """rows: dicts with key, t (micros), batch, complete (bool), pos (float or None), movie."""
+    """rows: dicts with key, t (micros), batch, complete (bool), pos (float or None), movie.
+
+    A row may carry its own ``gap`` (micros), constant per key, as platforms do.
+    """
     by_batch = defaultdict(list)
     for r in rows:
         by_batch[r["batch"]].append(r)
     open_ = defaultdict(list)
+    gaps = {}
     out, dropped = [], []
     max_t = None
     for b in sorted(by_batch):
         wm = None if max_t is None else max_t - delay_us
         touched = set()
         for r in by_batch[b]:
-            if wm is not None and r["t"] + gap_us <= wm:
+            g = r.get("gap", gap_us)
+            gaps[r["key"]] = g
+            if wm is not None and r["t"] + g <= wm:
                 dropped.append((r, wm))
                 continue
             open_[r["key"]].append([r["t"], r["t"], 1, r["complete"], r["pos"], {r["movie"]}])
@@ -31,7 +37,7 @@ def simulate(rows, gap_us: int, delay_us: int):
         for k in touched:
             merged = []
             for s in sorted(open_[k], key=lambda x: (x[0], x[1])):
-                if merged and s[0] - merged[-1][1] <= gap_us:
+                if merged and s[0] - merged[-1][1] <= gaps.get(k, gap_us):
                     m = merged[-1]
                     m[1] = max(m[1], s[1])
                     m[2] += s[2]
@@ -44,8 +50,9 @@ def simulate(rows, gap_us: int, delay_us: int):
         if wm is not None:
             for k in list(open_):
                 keep = []
+                g = gaps.get(k, gap_us)
                 for s in open_[k]:
-                    (out if s[1] + gap_us <= wm else keep).append((k, s) if s[1] + gap_us <= wm else s)
+                    (out if s[1] + g <= wm else keep).append((k, s) if s[1] + g <= wm else s)
                 open_[k] = keep
         bmax = max(r["t"] for r in by_batch[b])
         max_t = bmax if max_t is None else max(max_t, bmax)

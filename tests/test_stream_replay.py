@@ -72,3 +72,25 @@ def test_small_chunks_give_the_same_sessions(spark, sf_mid, chunk_sec):
                                chunk_sec=chunk_sec)
     assert_same_rows([tuple(norm(r[c]) for c in cols) for r in small.collect()],
                      [tuple(norm(r[c]) for c in cols) for r in wide.collect()], "chunks")
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_platform_stream_matches_model(spark, request, which):
+    from reelflow.plans.platforms import normalized
+    from reelflow.sources.tables import read_table
+
+    data_dir = request.getfixturevalue(which)
+    events = normalized(spark, data_dir).events.join(
+        read_table(spark, data_dir, "platform_events").select("ingest_id", "received_at"), "ingest_id")
+    rows = [
+        {"key": (r["platform"], r["user_id"], r["movie_id"]), "t": r["t"], "batch": r["b"],
+         "complete": r["event_type"] == "complete", "pos": None, "movie": r["movie_id"],
+         "gap": r["idle_gap_sec"] * 10**6}
+        for r in events.select("platform", "user_id", "movie_id", "event_type", "idle_gap_sec",
+                               F.unix_micros("event_time").alias("t"),
+                               F.unix_micros(F.date_trunc("minute", "received_at")).alias("b")).collect()
+    ]
+    sessions, _ = simulate(rows, GAP, DELAY)
+    expected = [(k[0], k[1], k[2], _ts(s[0]), _ts(s[1]), s[2], s[3]) for k, s in sessions]
+    got = S.stream_platform_sessions(spark, data_dir)
+    assert_same_rows([tuple(norm(v) for v in r) for r in got.collect()], expected, "stream_platform_sessions")
