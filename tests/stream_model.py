@@ -11,10 +11,13 @@ from __future__ import annotations
 from collections import defaultdict
 
 
-def simulate(rows, gap_us: int, delay_us: int):
+def simulate(rows, gap_us: int, delay_us: int, drop_behind: bool = False):
     """rows: dicts with key, t (micros), batch, complete (bool), pos (float or None), movie.
 
     A row may carry its own ``gap`` (micros), constant per key, as platforms do.
+    A row with ``skip`` set moves the watermark but joins no session (a removed
+    repeat); with ``drop_behind``, rows older than their batch's watermark are
+    dropped as well (deduplication within the watermark).
     """
     by_batch = defaultdict(list)
     for r in rows:
@@ -27,6 +30,8 @@ def simulate(rows, gap_us: int, delay_us: int):
         wm = None if max_t is None else max_t - delay_us
         touched = set()
         for r in by_batch[b]:
+            if r.get("skip") or (drop_behind and wm is not None and r["t"] < wm):
+                continue
             g = r.get("gap", gap_us)
             gaps[r["key"]] = g
             if wm is not None and r["t"] + g <= wm:

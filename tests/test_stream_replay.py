@@ -94,3 +94,28 @@ def test_platform_stream_matches_model(spark, request, which):
     expected = [(k[0], k[1], k[2], _ts(s[0]), _ts(s[1]), s[2], s[3]) for k, s in sessions]
     got = S.stream_platform_sessions(spark, data_dir)
     assert_same_rows([tuple(norm(v) for v in r) for r in got.collect()], expected, "stream_platform_sessions")
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_dedup_stream_matches_model(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    records = S.batched_topic(spark, data_dir)
+    pdf = records.select(
+        "user_id", "movie_id", "event_id", F.hex("value_bytes").alias("v"),
+        F.unix_micros("event_time").alias("t"), F.unix_micros(S.BATCH).alias("batch"),
+        F.unix_micros("received_at").alias("r"), "partition", "offset",
+        (F.coalesce(F.col("event_type") == "complete", F.lit(False))).alias("complete"),
+        F.col("position_sec").alias("pos"),
+    ).collect()
+    seen, rows = set(), []
+    for r in sorted(pdf, key=lambda x: (x["r"], x["partition"], x["offset"])):
+        ident = ("id", r["event_id"]) if r["event_id"] is not None else ("v1", r["v"])
+        rows.append({"key": (r["user_id"], r["movie_id"]), "t": r["t"], "batch": r["batch"],
+                     "complete": r["complete"], "pos": r["pos"], "movie": r["movie_id"],
+                     "skip": ident in seen})
+        seen.add(ident)
+    sessions, _ = simulate(rows, GAP, DELAY, drop_behind=True)
+    expected = [(k[0], k[1], _ts(s[0]), _ts(s[1]), s[2], s[3], None if s[4] is None else round(float(s[4]), 9))
+                for k, s in sessions]
+    got = S.stream_dedup_sessionize(spark, data_dir)
+    assert_same_rows([tuple(norm(v) for v in r) for r in got.collect()], expected, "stream_dedup_sessionize")
