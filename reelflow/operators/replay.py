@@ -8,7 +8,8 @@ stream batch by batch:
 
 * A batch's watermark is the greatest event time of all earlier batches minus
   the delay (none for the first batch). This is a running max over one row
-  per batch, a table bounded by the time span, not by the data.
+  per batch, a table bounded by the time span, not by the data; it is
+  broadcast to the records once counted under the broadcast bound.
 * A record is dropped when its time plus the gap is not after its batch's
   watermark.
 * Spark merges a batch's kept records into open sessions and then closes the
@@ -29,6 +30,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelflow.sources.tables import broadcast_if_small
+
 MICROS = 1_000_000
 
 
@@ -49,7 +52,7 @@ def drop_late(
     timed: DataFrame, marks: DataFrame, batch_col: str, gap_sec: int, time_col: str = "event_time"
 ) -> tuple[DataFrame, DataFrame]:
     """Split records into kept and dropped ones; both carry their batch's watermark ``_wm``."""
-    joined = timed.join(marks.select(batch_col, "_wm"), batch_col)
+    joined = timed.join(broadcast_if_small(marks.select(batch_col, "_wm")), batch_col)
     late = F.col("_wm").isNotNull() & (F.unix_micros(time_col) + F.lit(gap_sec * MICROS) <= F.col("_wm"))
     return joined.filter(~late), joined.filter(late)
 
@@ -107,7 +110,7 @@ def replay_sessions(
         .withColumn("_m", F.least(F.col("_next_b"), F.min(batch_col).over(ahead)))
     )
     prev_marks = marks.select(F.col(batch_col).alias("_m"), F.col("_wm_prev").alias("_wm_before_m"))
-    flagged = flagged.join(prev_marks, "_m", "left")
+    flagged = flagged.join(broadcast_if_small(prev_marks), "_m", "left")
     closed = (F.col(batch_col) < F.col("_m")) & F.coalesce(
         F.col("_wm_before_m") >= F.col("_t") + F.lit(gap_us), F.lit(False)
     )
