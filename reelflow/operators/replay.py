@@ -8,7 +8,8 @@ stream batch by batch:
 
 * A batch's watermark is the greatest event time of all earlier batches minus
   the delay (none for the first batch). This is a running max over one row
-  per batch, a table bounded by the time span, not by the data.
+  per batch, a table bounded by the time span, not by the data; adaptive
+  execution broadcasts it to the records by its measured size.
 * A record is dropped when its time plus the gap is not after its batch's
   watermark.
 * Spark merges a batch's kept records into open sessions and then closes the
