@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reelflow.operators import replay as rp
 from reelflow.operators.enrich import enrich_sessions
 from reelflow.plans import inputs
-from reelflow.plans.delivery import topic_events
+from reelflow.plans.delivery import TOPIC_EVENTS_SQL, topic_events
 from reelflow.plans.platforms import normalized
 from reelflow.sources.tables import read_table
 
@@ -118,3 +118,19 @@ def stream_platform_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("platform", "user_id", "movie_id", "start_ts", "end_ts", "event_count", "completed")
+
+
+STREAM_LATE_EVENTS_SQL = f"""
+WITH ev AS (
+  SELECT *, date_trunc('minute', received_at) AS b FROM ({TOPIC_EVENTS_SQL}) WHERE event_time IS NOT NULL
+), per_batch AS (
+  SELECT b, max(epoch_us(event_time)) AS m FROM ev GROUP BY b
+), marks AS (
+  SELECT b, max(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {DELAY_SEC * 1_000_000} AS wm
+  FROM per_batch
+)
+SELECT partition, "offset", user_id, movie_id, event_time,
+       timezone('UTC', make_timestamp(wm)) AS watermark
+FROM ev JOIN marks USING (b)
+WHERE wm IS NOT NULL AND epoch_us(event_time) + {GAP_SEC * 1_000_000} <= wm
+"""

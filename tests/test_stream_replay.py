@@ -119,3 +119,13 @@ def test_dedup_stream_matches_model(spark, request, which):
                 for k, s in sessions]
     got = S.stream_dedup_sessionize(spark, data_dir)
     assert_same_rows([tuple(norm(v) for v in r) for r in got.collect()], expected, "stream_dedup_sessionize")
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_late_events_match_sql(spark, request, which):
+    from tests.compare import duck, rows_of_duck, rows_of_spark
+
+    data_dir = request.getfixturevalue(which)
+    got = S.stream_late_events(spark, data_dir)
+    assert_same_rows(rows_of_spark(got), rows_of_duck(duck(data_dir), S.STREAM_LATE_EVENTS_SQL, got.columns),
+                     "stream_late_events")
