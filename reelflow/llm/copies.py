@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from reelflow.llm.arrow import add_columns, utf8
 from reelflow.session import new_run_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without reserving disk space ahead, which each of many small state partitions would do.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 READ = "cast(doc_id as bigint) as doc_id", "text", "struct(_metadata.file_path as file, _metadata.row_index as row) as place"
 
 
@@ -43,7 +46,7 @@ def deduplicate(spark: SparkSession, path: str, files_per_batch: int | None = No
     the doc_id, the place decides; a NULL doc_id ranks last. Counts are combined before they are
     shuffled, so one text with very many copies is no burden.
     """
-    folder, before = new_run_dir(spark, "copies"), spark.conf.get(STATE_STORE, None)
+    folder, before = new_run_dir(spark, "copies"), {k: spark.conf.get(k, None) for k in STATE_SETTINGS}
     source = spark.readStream.schema("doc_id bigint, text string")
     if files_per_batch:
         source = source.option("maxFilesPerTrigger", files_per_batch)
@@ -53,15 +56,14 @@ def deduplicate(spark: SparkSession, path: str, files_per_batch: int | None = No
     def store(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{folder}/groups/batch={batch}")
 
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         writer = state.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
         writer.option("checkpointLocation", f"{folder}/checkpoint").start().awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     schema = "digest binary, keep struct<doc_id: bigint, place: struct<file: string, row: bigint>>, group_size bigint, batch int"
     changes = spark.read.schema(schema).parquet(f"{folder}/groups")
     return changes.groupBy("digest").agg(F.max_by(F.struct("keep", "group_size"), "batch").alias("g")).select("digest", "g.*")
