@@ -71,7 +71,9 @@ def deduplicate(spark: SparkSession, path: str, files_per_batch: int | None = No
 
 def check_bytes(docs: DataFrame, groups: DataFrame) -> None:
     """Compare every copy with the text that stays, byte by byte; raise ValueError if any two differ."""
-    copies = with_digest(docs, body=True).join(groups.where("group_size > 1").select("digest", "keep"), "digest")
+    path = new_run_dir(docs.sparkSession, "copies") + "/bodies"
+    with_digest(docs, body=True).join(groups.where("group_size > 1").select("digest", "keep"), "digest").write.parquet(path)
+    copies = docs.sparkSession.read.parquet(path)
     kept = copies.where("place = keep.place").select("digest", F.col("body").alias("kept_body"))
     if copies.join(kept, "digest").where("body <> kept_body").limit(1).count():
         raise ValueError("two different texts have the same SHA-256 digest")
