@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelflow.llm.arrow import utf8
-from reelflow.llm.tokens import ByteBpe
+from reelflow.llm.tokens import byte_bpe
 
 SCHEMA = "doc_id bigint, start bigint, length bigint, tokens binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 BATCH_BYTES = 8 << 20
@@ -92,7 +92,7 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1
         raise ValueError(f"size must be a power of two, not {size}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, end = ByteBpe(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
+        bpe, end = byte_bpe(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
         packer = Packer(size, TaskContext.get().partitionId() << 33)
         rows: list[tuple] = []
         held = 0
@@ -103,7 +103,7 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-                for row in packer.add(doc_id, bpe.encode(text.decode()) + end):
+                for row in packer.add(doc_id, bpe.encode(text.decode()).astype("<u4").tobytes() + end):
                     rows.append(row)
                     held += len(row[3])
                 if held > BATCH_BYTES:

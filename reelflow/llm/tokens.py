@@ -3,50 +3,22 @@
 from __future__ import annotations
 
 import json
-import re
+from functools import lru_cache
 
 import numpy as np
 import tiktoken
 
-# How the vocabulary's tokenizer cuts a text before merging bytes.
-CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_AT_SPACES = re.compile(r" (?=\S)")
-
-
-class _Irregular(Exception):
-    """Splitting at single spaces gave a part that does not start with a visible character."""
-
-
-class _Parts(dict):
-    """Ids of text parts, each after ``lead``; computed when first asked for, forgotten when too many are held."""
-
-    def __init__(self, encode, lead: str, most: int, bare: _Parts | None = None):
-        self.encode, self.lead, self.most, self.bare = encode, lead, most, bare
-
-    def __missing__(self, part: str) -> bytes:
-        if not part or part[0].isspace():
-            raise _Irregular
-        if self.bare is not None and "\n" in part:
-            first, *lines = part.split("\n")
-            if all(x and not x[0].isspace() and not x[-1].isspace() for x in (first, *lines)):
-                newline = self.encode("\n")
-                return self[first] + b"".join(newline + self.bare[x] for x in lines)
-        ids = self.encode(self.lead + part)
-        if len(part) <= 64:
-            if len(self) >= self.most:
-                self.clear()
-            self[part] = ids
-        return ids
+# Where the vocabulary's tokenizer cuts a text before merging bytes, written without backtracking.
+CUTS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 class ByteBpe:
     """Encoder for a byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library.
 
-    A space before a visible character always starts a new cut, so the parts between such spaces are
-    encoded on their own and remembered. Strings of special tokens count as ordinary text.
+    Strings of special tokens count as ordinary text.
     """
 
-    def __init__(self, path: str, most_parts: int = 250_000):
+    def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
         # The file writes visible Latin-1 bytes as themselves and the rest as characters from 256 on.
@@ -54,18 +26,14 @@ class ByteBpe:
         hidden = [b for b in range(256) if b not in visible]
         byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
         ranks = {bytes(byte_of[c] for c in piece): i for piece, i in vocabulary.items() if not piece.startswith("<|")}
-        bpe = tiktoken.Encoding("byte-bpe", pat_str=CUTS, mergeable_ranks=ranks, special_tokens={})
-        self._encode = lambda text: np.array(bpe.encode_ordinary(text), dtype="<u4").tobytes()
-        bare = _Parts(self._encode, "", most_parts // 5)
-        self._parts = _Parts(self._encode, " ", most_parts, bare)
+        self._bpe = tiktoken.Encoding("byte-bpe", pat_str=CUTS, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """The text's ids as unsigned 32-bit integers."""
+        return self._bpe.encode_to_numpy(text)
+
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        first, *parts = text.split(" ")
-        try:
-            if first[-1:].isspace() or not first:
-                raise _Irregular
-            return self._encode(first) + b"".join(map(self._parts.__getitem__, parts))
-        except _Irregular:
-            first, *parts = _AT_SPACES.split(text)
-            return self._encode(first) + b"".join(map(self._parts.__getitem__, parts))
+@lru_cache(maxsize=1)
+def byte_bpe(path: str) -> ByteBpe:
+    """The encoder for this file, shared by the tasks that one Python process runs after another."""
+    return ByteBpe(path)
