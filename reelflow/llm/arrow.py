@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from reelflow.session import new_run_dir
+
 # Rows whose texts are Python objects at the same time; the batch itself stays in Arrow's buffers.
 SLICE_ROWS = 256
 
@@ -23,6 +25,13 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[quoted(c) for c in df.columns if c.lower() not in gone])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder among the shared ones and read it from there."""
+    path = f"{new_run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def utf8(column: pa.Array) -> Iterator[bytes]:
     """The column's texts as UTF-8, NULL as empty."""
     raw = column.cast(pa.binary())

@@ -19,13 +19,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelflow.llm.arrow import add_columns, utf8, without
+from reelflow.llm.arrow import add_columns, stored, utf8, without
 from reelflow.llm.components import connected_components
-from reelflow.session import new_run_dir, shared_dir
+from reelflow.session import shared_dir
 
 SHINGLE = 5
-LENGTH = 25
-STRETCH = 26
+LENGTH = 20
+STRETCH = 31
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -81,31 +81,38 @@ def _paragraph_table(docs: DataFrame, bands: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "digest", *names])
 
     schema = "doc_id bigint, start int, digest bigint, " + ", ".join(f"{n} bigint" for n in names)
-    path = new_run_dir(docs.sparkSession, "paragraphs") + "/table"
-    docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    return stored(docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema), "paragraphs")
 
 
 def _similar(pairs: DataFrame, places: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (digest, least) whose texts have at least this Jaccard similarity of five-word shingles.
 
-    ``places`` says where each digest stands: (digest, doc_id, start).
+    ``places`` says where each digest stands: (digest, doc_id, start). Texts travel compressed.
     """
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "start")).alias("wanted"))
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropDuplicates(["doc_id"]).join(wanted, "doc_id").select("text", "wanted")
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [len(t).to_bytes(8) + pa.compress(t, "zstd", asbytes=True) for t in utf8(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "packed"])
+
+    texts = docs.where("text is not null").select(F.col("doc_id").cast("bigint"), "text").mapInArrow(compress, "doc_id bigint, packed binary")
+    texts = texts.join(wanted, "doc_id").select("packed", "wanted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, sets = [], []
-            for text, wanted in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-                words = text.lower().split()
+            for packed, wanted in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
+                words = pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True).lower().split()
                 for w in wanted:
                     own = words[w["start"] : w["start"] + LENGTH]
                     digests.append(w["digest"])
-                    sets.append(sorted({b" ".join(own[i : i + SHINGLE]) for i in range(LENGTH - SHINGLE + 1)}))
-            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(sets, pa.list_(pa.binary()))], ["digest", "shingles"])
+                    shingles = {xxhash.xxh64_digest(b" ".join(own[i : i + SHINGLE])) for i in range(len(own) - SHINGLE + 1)}
+                    sets.append([int.from_bytes(x, signed=True) for x in shingles])
+            yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["digest", "shingles"])
 
-    shingles = texts.mapInArrow(run, "digest bigint, shingles array<binary>").checkpoint()
+    # Rows that share a doc_id can differ in text; the digest then belongs to one of them.
+    shingles = stored(texts.mapInArrow(run, "digest bigint, shingles array<bigint>"), "shingles").dropDuplicates(["digest"])
     both = pairs.join(shingles, "digest").join(shingles.select(F.col("digest").alias("least"), F.col("shingles").alias("others")), "least")
     return both.where(F.size(F.array_intersect("shingles", "others")) >= similarity * F.size(F.array_union("shingles", "others"))).select("digest", "least")
 
@@ -115,19 +122,20 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
 
     Positions count words; ``end`` is exclusive. ``keep_doc_ids`` are the documents that keep the
     passage: of each component of similar paragraphs the one with the least doc_id. Copied passages
-    of 50 words or more are always found, shorter ones from 25 words on by chance; edited ones if a
+    of 50 words or more are always found, shorter ones from 20 words on by chance; edited ones if a
     paragraph is still similar. Within a band every paragraph is compared with the group's least one, so
     a group of any size costs one comparison per member. A document without a doc_id is left alone, and
-    rows that share a doc_id count as one document; texts under 25 words have no passages.
+    rows that share a doc_id count as one document; texts under 20 words have no passages.
     """
     shared_dir(docs.sparkSession)
     bands = bands_for(similarity, recall)
     table = _paragraph_table(docs, bands)
     keys = F.explode(F.array(*[f"key{i}" for i in range(bands)])).alias("key")
     rows = table.select("doc_id", "start", "digest", keys)
-    shared = rows.groupBy("key").agg(F.min("digest").alias("least"), F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
-    hits = rows.join(shared.select("key", "least"), "key").select("doc_id", "start", "digest", "least").distinct().checkpoint()
-    pairs = hits.where("digest <> least").select("digest", "least").distinct()
+    shared = rows.groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("key")
+    hits = stored(rows.join(shared, "key"), "collisions")
+    least = hits.groupBy("key").agg(F.min("digest").alias("least"))
+    pairs = hits.join(least, "key").where("digest <> least").select("digest", "least").distinct()
     compared = pairs.select("digest").union(pairs.select("least")).distinct()
     places = hits.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("at")).join(compared, "digest").select("digest", "at.*")
     component = connected_components(_similar(pairs, places, docs, similarity))
