@@ -16,6 +16,8 @@ from reelflow.functions.text import genre_buckets
 
 # log2 of the HLL sketch size: 2^14 buckets give a relative error near 0.8%.
 SKETCH_LG_K = 14
+# A ranking compares many groups, so each estimate is held to about 0.2%.
+RANKING_LG_K = 18
 # Quantile sketch accuracy: rank error is about 1 / accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -55,7 +57,7 @@ def approx_completion_quantiles(enriched: DataFrame, accuracy: int = QUANTILE_AC
     )
 
 
-def approx_top_movies(events: DataFrame, k: int = 10, lg_k: int = SKETCH_LG_K) -> DataFrame:
+def approx_top_movies(events: DataFrame, k: int = 10, lg_k: int = RANKING_LG_K) -> DataFrame:
     """The k movies with the most estimated distinct viewers (a top-k report)."""
     est = _viewer_events(events).groupBy("movie_id").agg(distinct_estimate("user_id", lg_k).alias("viewers_est"))
     return est.orderBy(F.desc("viewers_est"), "movie_id").limit(k)

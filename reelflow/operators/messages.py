@@ -16,8 +16,10 @@ from reelflow.functions.times import epoch_seconds_to_timestamp, parse_event_tim
 from reelflow.operators.quality import reads_as_float, reads_as_integer
 from reelflow.schemas import EVENT_COLUMNS, EVENT_TYPES
 
-# Bare non-finite number tokens in value position (after ':', ',' or '[').
-NON_FINITE_TOKEN = r"([:\[,]\s{0,16})(-?Infinity|NaN)(?=\s*[,}\]])"
+# The next bare non-finite number token; text in quotes before it is passed over whole.
+NON_FINITE_TOKEN = r'\G((?:[^"NI\-]++|-(?!Infinity)|"(?:[^"\\]++|\\.)*+")*+)(-?Infinity|NaN)'
+# A number as JSON writes it.
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 PARSED_COLUMNS = [
     "partition", "offset", "version", "event_id", "user_id", "movie_id", "session_id",
@@ -61,9 +63,10 @@ def canonical_topic_events(parsed: DataFrame) -> DataFrame:
     j = F.col("_json")
     v1_time = epoch_seconds_to_timestamp(_field(j, "event_ts").try_cast("decimal(38,6)"))
     v1_time = F.when(F.year(v1_time).between(1, 9999), v1_time)
-    event_time = F.when(F.col("version") == 1, v1_time).otherwise(
-        parse_event_time(_field(j, "event_timestamp"))
-    )
+    v2_text = _field(j, "event_timestamp")
+    exponent_time = epoch_seconds_to_timestamp(v2_text.try_cast("decimal(38,6)"))
+    v2_time = F.when(v2_text.rlike(r"^[0-9.]+[eE][+]?[0-9]+$"), exponent_time).otherwise(parse_event_time(v2_text))
+    event_time = F.when(F.col("version") == 1, v1_time).otherwise(v2_time)
     return parsed.filter(F.col("reason").isNull()).select(
         "partition",
         "offset",
@@ -94,6 +97,7 @@ def _json_literal_of_text(c: Column) -> Column:
         F.when(low.isin("nan", "+nan", "-nan"), F.lit("NaN"))
         .when(low.isin("inf", "+inf", "infinity", "+infinity"), F.lit("Infinity"))
         .when(low.isin("-inf", "-infinity"), F.lit("-Infinity"))
+        .when(t.rlike(JSON_NUMBER), t)
         .otherwise(t.try_cast("double").cast("string"))
     )
     as_string = F.substring(F.to_json(F.array(c)), 2, F.length(F.to_json(F.array(c))) - 2)

@@ -32,6 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
     if not configured:
         configured = tempfile.mkdtemp(prefix="reelflow-")
         spark.conf.set("spark.checkpoint.dir", configured)

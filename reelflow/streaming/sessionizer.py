@@ -104,9 +104,8 @@ def start_sessionizer(
     the sessions table on (user_id, movie_id, start_ts); the staging folder
     always receives each non-empty micro-batch under its batch id.
     """
-    if not dedupe:
-        for key, value in LATE_ROWS_BY_CURRENT_WATERMARK.items():
-            spark.conf.set(key, value)
+    settings = {} if dedupe else LATE_ROWS_BY_CURRENT_WATERMARK
+    before = {key: spark.conf.get(key, None) for key in settings}
     sessions = session_stream(records, dedupe=dedupe)
     writer = (
         sessions.writeStream.outputMode("append")
@@ -114,7 +113,14 @@ def start_sessionizer(
         .foreachBatch(_batch_writer(spark, staging_root, sessions_root, movies, runtimes))
     )
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+    # A query keeps the settings that it starts with.
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:
