@@ -5,6 +5,10 @@ five words is least within a stretch of words. The choice depends on nearby word
 brings its paragraphs along wherever it is copied: any copied passage of ``stretch + length - 1``
 words shares at least one whole paragraph with its source. Paragraphs that collide in a MinHash band
 are compared, and similar ones form components, of which one document keeps its text.
+
+Two paragraphs of 20 words and 16 different shingles reach a similarity of 0.8 only if they share 15
+shingles, that is, a run of 19 words. So within a band each paragraph meets the least one that has
+one of its two runs: all paragraphs with a run are similar, and no link between them is lost.
 """
 
 from __future__ import annotations
@@ -47,11 +51,12 @@ def _windows(words: np.ndarray, size: int) -> np.ndarray:
     return _mix(total)
 
 
-def paragraphs(text: bytes, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts (in words), content hashes and band keys [paragraph, band]; a repeat inside the text counts once."""
+def paragraphs(text: bytes, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts (in words), content hashes, hashes of all but the last and all but the first word
+    [paragraph, 2], and band keys [paragraph, band]; a repeat inside the text counts once."""
     words = text.lower().split()
     if len(words) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty((0, bands), np.uint64)
+        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty((0, 2), np.uint64), np.empty((0, bands), np.uint64)
     hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), dtype=np.uint64)
     shingles = _windows(hashes, SHINGLE)
     stretches = np.lib.stride_tricks.sliding_window_view(shingles, min(STRETCH, len(shingles)))
@@ -59,25 +64,27 @@ def paragraphs(text: bytes, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     starts = starts[starts <= len(words) - LENGTH]
     whole, first = np.unique(_windows(hashes, LENGTH)[starts], return_index=True)
     starts = starts[first]
+    runs = _windows(hashes, LENGTH - 1)[starts[:, None] + np.arange(2)]
     own = shingles[starts[:, None] + np.arange(LENGTH - SHINGLE + 1)]
     keys = np.empty((len(starts), bands), np.uint64)
     for band in range(bands):
         keys[:, band] = _mix(_mix(own ^ np.uint64(0xA5A5A5A5 * (2 * band + 1))).min(axis=1) + np.uint64(band))
-    return starts, whole, keys
+    return starts, whole, runs, keys
 
 
 def _paragraph_table(docs: DataFrame, bands: int) -> DataFrame:
-    """(doc_id, start, digest, key0, key1, ...) of all paragraphs, written to the shared folder."""
-    names = [f"key{i}" for i in range(bands)]
+    """(doc_id, start, digest, run0, run1, key0, key1, ...) of all paragraphs, written to the shared folder."""
+    names = ["run0", "run1", *[f"key{i}" for i in range(bands)]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [paragraphs(t, bands) for t in utf8(batch.column(1))]
             if not found:
                 continue
-            starts, digests, keys = (np.concatenate(x) for x in zip(*found, strict=True))
+            starts, digests, runs, keys = (np.concatenate(x) for x in zip(*found, strict=True))
             ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found])))
-            columns = [ids, pa.array(starts.astype(np.int32)), pa.array(digests.view(np.int64)), *[pa.array(keys[:, i].copy().view(np.int64)) for i in range(bands)]]
+            hashes = [pa.array(x.copy().view(np.int64)) for x in (digests, *runs.T, *keys.T)]
+            columns = [ids, pa.array(starts.astype(np.int32)), *hashes]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "digest", *names])
 
     schema = "doc_id bigint, start int, digest bigint, " + ", ".join(f"{n} bigint" for n in names)
@@ -123,19 +130,23 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     Positions count words; ``end`` is exclusive. ``keep_doc_ids`` are the documents that keep the
     passage: of each component of similar paragraphs the one with the least doc_id. Copied passages
     of 50 words or more are always found, shorter ones from 20 words on by chance; edited ones if a
-    paragraph is still similar. Within a band every paragraph is compared with the group's least one, so
-    a group of any size costs one comparison per member. A document without a doc_id is left alone, and
+    paragraph is still similar. Within a band every paragraph is compared with the least one of the group
+    and the least ones that share its first or last 19 words, so a group of any size costs at most three
+    comparisons per member. A document without a doc_id is left alone, and
     rows that share a doc_id count as one document; texts under 20 words have no passages.
     """
     shared_dir(docs.sparkSession)
     bands = bands_for(similarity, recall)
     table = _paragraph_table(docs, bands)
     keys = F.explode(F.array(*[f"key{i}" for i in range(bands)])).alias("key")
-    rows = table.select("doc_id", "start", "digest", keys)
+    rows = table.select("doc_id", "start", "digest", "run0", "run1", keys)
     shared = rows.groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("key")
     hits = stored(rows.join(shared, "key"), "collisions")
-    least = hits.groupBy("key").agg(F.min("digest").alias("least"))
-    pairs = hits.join(least, "key").where("digest <> least").select("digest", "least").distinct()
+    met = hits.select("key", "digest", "run0", "run1").distinct()
+    groups = F.array("key", F.xxhash64("key", "run0"), F.xxhash64("key", "run1"))
+    met = met.select("digest", F.explode(groups).alias("group"))
+    least = met.groupBy("group").agg(F.min("digest").alias("least"))
+    pairs = met.join(least, "group").where("digest <> least").select("digest", "least").distinct()
     compared = pairs.select("digest").union(pairs.select("least")).distinct()
     places = hits.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("at")).join(compared, "digest").select("digest", "at.*")
     component = connected_components(_similar(pairs, places, docs, similarity))

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from reelflow.llm import classes, copies, language, lines, packing, passages, pieces, quality, separators, simhash
 
@@ -92,6 +93,36 @@ def test_shared_passages(docs):
     assert cut[32].split()[30:90] == words(1000, 60) and len(cut[33].split()) < 86
 
 
+def test_edited_passages_meet_beside_other_texts(spark):
+    """Families of passages that differ in one word, among others with the same opening: every similar pair is found."""
+
+    def anchor(five: list[str]) -> int:
+        return passages._windows(np.frombuffer(b"".join(map(xxhash.xxh64_digest, five)), np.uint64), 5)[0]
+
+    openings = sorted((words(seed, 5) for seed in range(3000, 6000)), key=anchor)
+    rows = []
+    for block in range(8):
+        common = openings[block] + words(2000 + block, 7)
+        for family in range(4):
+            for member in range(3):
+                n = len(rows)
+                text = words(7000 + n, 30) + common + words(2100 + 10 * block + family, 7) + words(8000 + n, 41)
+                rows.append((n, " ".join(text)))
+    bands, found = passages.bands_for(0.8, 0.95), []
+    for doc_id, text in rows:
+        starts, _, _, keys = passages.paragraphs(text.encode(), bands)
+        own = [text.split()[s : s + passages.LENGTH] for s in starts]
+        found += [(doc_id, int(s), set(k.tolist()), {tuple(w[i : i + 5]) for i in range(16)}) for s, k, w in zip(starts, keys, own, strict=True)]
+    similar = {
+        (b[0], b[1]) for a in found for b in found
+        if a[0] < b[0] and a[2] & b[2] and len(a[3] & b[3]) >= 0.8 * len(a[3] | b[3])
+    }
+    assert similar
+    spans = passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    covered = {(r.doc_id, at) for r in spans for at in range(r.start, r.end)}
+    assert similar <= covered
+
+
 def test_exact_copies(spark, docs, texts, tmp_path):
     docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
     groups = defaultdict(list)
