@@ -3,12 +3,12 @@
 Layout under the table root::
 
     <part_col>=<value>/run=<run_id>/part-*.parquet   data written by one run
-    _commits/<seq>-<run_id>/                          what that run replaced
+    _commits/<seq>.json                               the run holding each partition's live rows
 
 A run appends its rows under its own ``run`` folder, validates them, and only
-then writes a commit record naming the partitions it replaced (or all of
-them). A partition's live data is that of the latest commit that replaced it;
-a replaced partition without rows is empty. Readers list only live folders,
+then publishes the next commit: the whole map of live partitions, under a
+number that no other writer can take too. A replaced partition without rows
+is left out. Readers open the latest commit only and list only live folders,
 so a failed or unvalidated run is invisible, a replayed run gives the same
 table, and whole days can be swapped without touching other days. Old run
 folders stay until an operator removes them.
@@ -16,9 +16,11 @@ folders stay until an operator removes them.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +31,43 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+def _names(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _read_text(spark: SparkSession, path: str) -> str:
     fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file whole under a name not taken yet; False if another writer has taken it."""
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    fs, target = _fs(spark, path)
+    target = fs.makeQualified(target)
+    draft = hadoop.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    context = hadoop.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration())
+    try:
+        context.rename(draft, target, sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+class ConcurrentChange(RuntimeError):
+    """Partitions that a write was computed from have been replaced by another writer."""
 
 
 class CommittedTable:
@@ -55,51 +84,36 @@ class CommittedTable:
         return f"{self.root}/{self.part_col}={value}/run={run}"
 
     # -- commits -----------------------------------------------------------
-    def _commit_dir(self) -> str:
-        return f"{self.root}/_commits"
-
-    def commits(self) -> list[tuple[int, str]]:
-        """Completed commits as (sequence, run_id), oldest first."""
-        out = []
-        for name in _list_dirs(self.spark, self._commit_dir()):
-            seq, _, run = name.partition("-")
-            if seq.isdigit() and _exists(self.spark, f"{self._commit_dir()}/{name}/_SUCCESS"):
-                out.append((int(seq), run))
-        return sorted(out)
-
-    def _records(self) -> list[dict]:
-        commits = self.commits()
-        if not commits:
-            return []
-        paths = [f"{self._commit_dir()}/{seq:012d}-{run}" for seq, run in commits]
-        rows = self.spark.read.schema(COMMIT_SCHEMA).json(paths).collect()
-        return sorted((r.asDict() for r in rows), key=lambda r: r["seq"])
+    def _latest(self) -> tuple[int, dict[str, str]]:
+        """Number of the latest commit (0 before the first) and its live partitions."""
+        folder = f"{self.root}/_commits"
+        last = max((n for n in _names(self.spark, folder) if n[:12].isdigit()), default=None)
+        return (0, {}) if last is None else (int(last[:12]), json.loads(_read_text(self.spark, f"{folder}/{last}")))
 
     def live_runs(self) -> dict[str, str]:
-        """Partition value (as text) to the run holding its live rows.
-
-        Commit records are one small row per run, so they are folded here in
-        sequence order: a full replacement forgets every partition, a partial
-        one forgets the partitions it replaced, and both then add the
-        partitions they wrote.
-        """
-        live: dict[str, str] = {}
-        for rec in self._records():
-            if rec["full"]:
-                live = {}
-            for value in rec["replaced"] or []:
-                live.pop(value, None)
-            for value in rec["written"] or []:
-                live[value] = rec["run"]
-        return live
-
-    def read(self, schema: str | None = None, values: Callable[[str], bool] | None = None) -> DataFrame | None:
+        """Partition value (as text) to the run holding its live rows."""
+        return self._latest()[1]
+
+    def _commit(self, run: str, written: list[str], replaced: list[str] | None, base: dict[str, str] | None) -> None:
+        changed = {*written, *(replaced or [])}
+        while True:
+            seq, live = self._latest()
+            if base is not None and any(live.get(v) != base.get(v) for v in changed):
+                raise ConcurrentChange(f"another writer has changed {self.root} meanwhile")
+            kept = {} if replaced is None else {v: r for v, r in live.items() if v not in changed}
+            record = json.dumps(kept | dict.fromkeys(written, run), sort_keys=True)
+            if _publish(self.spark, f"{self.root}/_commits/{seq + 1:012d}.json", record):
+                return
+
+    def read(self, schema: str | None = None, values: Callable[[str], bool] | None = None,
+             live: dict[str, str] | None = None) -> DataFrame | None:
         """The live rows of the table, optionally of the partitions ``values`` accepts.
 
         Only the selected partitions' folders are listed and read. None when
-        no committed partition is selected.
+        no committed partition is selected. ``live`` reads the state that an
+        earlier ``live_runs`` returned.
         """
-        live = self.live_runs()
+        live = self.live_runs() if live is None else live
         if values is not None:
             live = {v: r for v, r in live.items() if values(v)}
         if not live:
@@ -116,12 +130,15 @@ class CommittedTable:
         df: DataFrame,
         replaced: list[str] | None = None,
         validate: Callable[[DataFrame], None] | None = None,
+        base: dict[str, str] | None = None,
     ) -> str:
         """Append ``df`` as a new run, validate it, then commit it.
 
         ``replaced`` lists partition values (as text) whose old rows the run
         supersedes even when it writes none there; None replaces the whole
-        table. Returns the run id.
+        table. A write computed from the table's own rows passes the ``base``
+        (``live_runs``) it read, and raises ``ConcurrentChange`` if one of its
+        partitions has been replaced since. Returns the run id.
         """
         run = uuid.uuid4().hex[:16]
         parts = ["run"] if self.part_col is None else [self.part_col, "run"]
@@ -143,18 +160,7 @@ class CommittedTable:
                     str(r[0])
                     for r in written_rows.select(F.col(self.part_col).cast("string")).distinct().collect()
                 ]
-        commits = self.commits()
-        seq = commits[-1][0] + 1 if commits else 1
-        record = {
-            "seq": seq,
-            "run": run,
-            "full": replaced is None,
-            "replaced": sorted(set(replaced or []) | set(written)),
-            "written": written,
-        }
-        self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.json(
-            f"{self._commit_dir()}/{seq:012d}-{run}"
-        )
+        self._commit(run, written, replaced, base)
         return run
 
 
@@ -164,9 +170,6 @@ def _glob_exists(spark: SparkSession, pattern: str) -> bool:
     return found is not None and len(found) > 0
 
 
-COMMIT_SCHEMA = "seq long, run string, full boolean, replaced array<string>, written array<string>"
-
-
 def require_unique(keys: list[str], not_null: list[str] | None = None) -> Callable[[DataFrame], None]:
     """A validation that fails when two rows share ``keys`` (NULL equal to NULL) or a
     ``not_null`` column (all keys unless given) is NULL."""
@@ -184,6 +187,14 @@ def require_unique(keys: list[str], not_null: list[str] | None = None) -> Callab
     return check
 
 
+def replace_table(df: DataFrame, root: str, validate: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Replace the whole table at ``root`` with ``df`` and return its rows as stored."""
+    table = CommittedTable(df.sparkSession, root)
+    table.write(df, validate=validate)
+    stored = table.read()
+    return df.limit(0) if stored is None else stored
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a new Parquet dataset at a path that must not exist yet (no overwrite)."""
     writer = df.write.mode("errorifexists")

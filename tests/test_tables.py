@@ -6,9 +6,11 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from reelflow.operators.quality import volume_anomalies
 from reelflow.sinks.sessions import read_sessions, upsert_sessions
-from reelflow.sinks.tables import CommittedTable, require_unique
+from reelflow.sinks.tables import CommittedTable, ConcurrentChange, _publish, _read_text, require_unique
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
 
@@ -45,3 +47,29 @@ def test_session_upserts_replay_and_null_movies(spark):
     upsert_sessions(spark, root, update)
     got = _rows(read_sessions(spark, root), "user_id", "movie_id", "event_count")
     assert got == sorted([(7, None, 5), (7, 3, 2)], key=repr)
+
+
+def test_writers_do_not_lose_each_others_changes(spark):
+    table = CommittedTable(spark, tempfile.mkdtemp(prefix="writers-"), "day")
+    schema = "day string, k bigint"
+    table.write(spark.createDataFrame([("a", 1), ("b", 1)], schema))
+    base = table.live_runs()
+    table.write(spark.createDataFrame([("a", 2)], schema), replaced=["a"], base=base)
+    table.write(spark.createDataFrame([("b", 2)], schema), replaced=["b"], base=base)
+    with pytest.raises(ConcurrentChange):
+        table.write(spark.createDataFrame([("a", 3)], schema), replaced=["a"], base=base)
+    assert _rows(table.read(), "day", "k") == [("a", 2), ("b", 2)]
+
+
+def test_a_commit_number_is_taken_once(spark):
+    path = f"{tempfile.mkdtemp(prefix='commits-')}/000000000001.json"
+    assert _publish(spark, path, "{}")
+    assert not _publish(spark, path, '{"a": "late"}')
+    assert _read_text(spark, path) == "{}"
+
+
+def test_volume_check_sees_an_empty_day(spark):
+    days = [dt.date(2024, 3, d) for d in range(2, 8) for _ in range(5)]
+    span = tuple(F.lit(d).cast("date") for d in ("2024-03-01", "2024-03-08"))
+    found = volume_anomalies(spark.createDataFrame([(d,) for d in days], "day date"), span=span)
+    assert _rows(found, "day", "row_count", "direction") == [(dt.date(2024, 3, 8), 0, "low")]
