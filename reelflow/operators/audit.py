@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelflow.functions.times import parse_event_time
 from reelflow.operators.quality import LATENESS_BOUNDS, histogram
 
 
@@ -112,3 +113,15 @@ def stream_lag(topic_events: DataFrame, bucket: str = "10 minutes") -> DataFrame
         F.avg("delay_sec").alias("mean_lag_sec"),
         F.max("delay_sec").alias("max_lag_sec"),
     )
+
+
+def lost_events(raw: DataFrame, experiments: DataFrame, received: DataFrame) -> DataFrame:
+    """Raw rows of events sent in an experiment window that the topic never delivered, one per event id.
+
+    ``received`` has the event_id of every accepted record. Of several sent
+    rows of an id the first in (src_file, src_row) order is taken.
+    """
+    timed = raw.where("event_id is not null").withColumn("_sent_at", parse_event_time("event_timestamp"))
+    missing = within_any_window(timed, experiments, "_sent_at").join(received.select("event_id"), "event_id", "left_anti")
+    first = F.min_by(F.struct(*raw.columns), F.struct("src_file", "src_row"))
+    return missing.groupBy(F.col("event_id").alias("_id")).agg(first.alias("first")).select("first.*")

@@ -126,7 +126,7 @@ def encode_events(raw: DataFrame, partitions: int = 6) -> DataFrame:
 
     The key is the user id as text, or the event id when the user is
     missing; the partition is a hash of the key, so one user's records share
-    a partition. Lineage columns are kept for ordering and dropped on write.
+    a partition. Event id and lineage columns are kept and dropped on write.
     """
     members = []
     for c in EVENT_COLUMNS:
@@ -139,6 +139,7 @@ def encode_events(raw: DataFrame, partitions: int = 6) -> DataFrame:
         key.cast("binary").alias("key"),
         value.cast("binary").alias("value"),
         F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("partition"),
+        "event_id",
         "src_file",
         "src_row",
     )

@@ -271,3 +271,59 @@ def session_diff(expected: DataFrame, actual: DataFrame) -> DataFrame:
         status.alias("status"),
         copies.cast("bigint").alias("copies"),
     ).filter(F.col("status").isNotNull())
+
+
+def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
+    """Per UTC day, the greatest number of sessions open at one instant, and the earliest such instant.
+
+    Both ends of a session belong to it. Starts and ends are added up per
+    instant, then per minute; what earlier minutes leave open is carried into
+    the running count of each minute, so no task orders a whole day.
+    """
+    day_start = F.col("day").cast("timestamp")
+    pieces = sessions.select(
+        F.explode(F.sequence(F.to_date("start_ts"), F.to_date("end_ts"))).alias("day"), "start_ts", "end_ts"
+    )
+    opened = pieces.select("day", F.greatest("start_ts", day_start).alias("at"), F.lit(1).alias("opens"), F.lit(0).alias("closes"))
+    closed = pieces.where(F.to_date("end_ts") == F.col("day")).select(
+        "day", F.col("end_ts").alias("at"), F.lit(0).alias("opens"), F.lit(1).alias("closes")
+    )
+    instants = opened.unionByName(closed).groupBy("day", F.date_trunc("minute", "at").alias("minute"), "at").agg(
+        F.sum("opens").alias("opens"), F.sum("closes").alias("closes")
+    )
+    net = F.sum(F.col("opens") - F.col("closes"))
+    earlier = Window.partitionBy("day").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    carried = instants.groupBy("day", "minute").agg(net.alias("net")).select(
+        "day", "minute", F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("carried")
+    )
+    so_far = Window.partitionBy("day", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    counted = instants.withColumn("inside", net.over(so_far) + F.col("closes")).join(carried, ["day", "minute"])
+    open_now = (F.col("carried") + F.col("inside")).alias("n")
+    return counted.select("day", "at", open_now).groupBy("day").agg(
+        F.max("n").alias("peak_sessions"),
+        F.max_by("at", F.struct("n", -F.unix_micros("at"))).alias("peak_at"),
+    )
+
+
+def session_devices(sessions: DataFrame, events: DataFrame, gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """(session_id, device): the distinct devices among each session's events; sessions without one are left out.
+
+    Two events of a pair in the same stretch of ``gap`` seconds always share a
+    session, and a session has an event in every stretch it touches. So
+    events find their session by an equality join on the stretch.
+    """
+    def stretch(time_col: str) -> Column:
+        return F.floor(F.unix_micros(time_col) / F.lit(gap * 1_000_000))
+
+    seen = events.where("event_time is not null and device is not null and user_id is not null").select(
+        "user_id", "movie_id", stretch("event_time").alias("stretch"), "device"
+    ).distinct()
+    covered = sessions.select(
+        "session_id", F.col("user_id").alias("_user"), F.col("movie_id").alias("_movie"),
+        F.explode(F.sequence(stretch("start_ts"), stretch("end_ts"))).alias("_stretch"),
+    )
+    same = (
+        (seen["user_id"] == covered["_user"]) & seen["movie_id"].eqNullSafe(covered["_movie"])
+        & (seen["stretch"] == covered["_stretch"])
+    )
+    return seen.join(covered, same).select("session_id", "device").distinct()

@@ -393,3 +393,36 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_weekly_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct viewers per ISO week, merged from daily viewer sketches."""
     return ap.weekly_viewers_from_sketches(ap.daily_viewer_sketches(inputs.events(spark, data_dir)))
+
+
+def peak_concurrent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most sessions open at once on each UTC day, to size topic partitions and load tests."""
+    return ses.peak_concurrent_sessions(inputs.sessions(spark, data_dir))
+
+
+PEAK_CONCURRENT_SESSIONS_SQL = f"""
+WITH s AS ({SESSIONS_SQL}),
+p AS (SELECT unnest(generate_series(date_trunc('day', start_ts), end_ts, INTERVAL 1 DAY)) AS day, start_ts FROM s),
+t AS (SELECT DISTINCT CAST(day AS DATE) AS day, greatest(day, start_ts) AS moment FROM p),
+n AS (SELECT t.day, moment, count(*) AS n FROM t JOIN s ON s.start_ts <= moment AND s.end_ts >= moment GROUP BY ALL)
+SELECT day, n AS peak_sessions, moment AS peak_at FROM n
+QUALIFY row_number() OVER (PARTITION BY day ORDER BY n DESC, moment) = 1
+"""
+
+
+def session_rollup_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, completion and mean length per UTC day and device, for client quality dashboards."""
+    enriched = inputs.enriched(spark, data_dir)
+    return tr.session_rollup_by_device(enriched, ses.session_devices(enriched, inputs.events(spark, data_dir)))
+
+
+SESSION_ROLLUP_BY_DEVICE_SQL = f"""
+WITH s AS ({ENRICHED_SQL}), e AS ({CANONICAL_EVENTS_SQL}),
+d AS (SELECT DISTINCT s.session_id, e.device FROM s JOIN e
+      ON e.user_id = s.user_id AND e.movie_id IS NOT DISTINCT FROM s.movie_id
+     AND e.event_time BETWEEN s.start_ts AND s.end_ts WHERE e.device IS NOT NULL)
+SELECT CAST(s.start_ts AS DATE) AS day, coalesce(d.device, '(unknown)') AS device, count(*) AS session_count,
+       {mean_rate_sql('s.completion_rate', 3)} AS completion_rate,
+       avg((epoch_us(s.end_ts) - epoch_us(s.start_ts)) / 1e6) AS mean_length_sec
+FROM s LEFT JOIN d ON d.session_id = s.session_id GROUP BY 1, 2
+"""

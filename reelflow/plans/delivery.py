@@ -12,6 +12,7 @@ from reelflow.operators.sessions import gap_sessions, sessionize
 from reelflow.plans import inputs
 from reelflow.plans.sql_statements import CANONICAL_EVENTS_SQL, event_time_sql, gap_sessions_sql
 from reelflow.session import new_run_dir
+from reelflow.sinks.tables import replace_table
 from reelflow.sinks.topic import publish_file_topic
 from reelflow.sources.tables import read_table
 
@@ -25,8 +26,15 @@ def topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic records of both event versions as canonical events; non-objects are rejected."""
-    return topic_events(spark, data_dir).select(*PARSED_OUTPUT)
+    """Topic records of both event versions as canonical events; rejected ones are written with their reason."""
+    return parse_topic(spark, data_dir, new_run_dir(spark, "topic_parse"))
+
+
+def parse_topic(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Accepted topic records; the table ``rejected_records`` under ``out_root`` is replaced by the others."""
+    parsed = msg.parse_topic_records(read_table(spark, data_dir, "topic_records"))
+    replace_table(msg.rejected_records(parsed), f"{out_root}/rejected_records")
+    return msg.canonical_topic_events(parsed).select(*PARSED_OUTPUT)
 
 
 _TEXT = "trim(try(decode(value)))"
@@ -71,11 +79,12 @@ def _sent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_experiment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per failure experiment: sent, received, duplicates, losses and largest lag."""
+    """The stored ``failure_experiments`` table: sent, received, duplicates, losses and largest lag of each."""
     received = topic_events(spark, data_dir).filter(F.col("version") == 2)
-    return au.failure_experiment_audit(
+    audit = au.failure_experiment_audit(
         read_table(spark, data_dir, "experiments"), _sent(spark, data_dir), received
     )
+    return replace_table(audit, f"{new_run_dir(spark, 'delivery')}/failure_experiments")
 
 
 _SENT_SQL = f"""
@@ -176,6 +185,22 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(topic).select("key", "value", "partition")
 
 
+def republish_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the failure experiments: publish every event again that was sent but never delivered."""
+    received = topic_events(spark, data_dir).where("version = 2")
+    lost = au.lost_events(inputs.raw_events(spark, data_dir), read_table(spark, data_dir, "experiments"), received)
+    out = new_run_dir(spark, "republish")
+    records = replace_table(msg.encode_events(lost), f"{out}/lost_events")
+    publish_file_topic(spark, records, f"{out}/viewing-events")
+    return records.select("event_id", "key", "value")
+
+
+LOST_EVENT_IDS_SQL = f"""
+SELECT DISTINCT event_id FROM ({_SENT_SQL}) WHERE event_id IS NOT NULL
+EXCEPT SELECT event_id FROM ({TOPIC_EVENTS_SQL}) WHERE version = 2
+"""
+
+
 _DIFF_KEY = "user_id, movie_id, start_ts, end_ts, event_count"
 
 SESSION_DIFF_SQL = f"""

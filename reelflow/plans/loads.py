@@ -6,6 +6,8 @@ and writes what it set aside, with a reason, beside it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from reelflow.operators import quality as q
 from reelflow.operators.events import CANONICAL_COLUMNS, canonical_events
 from reelflow.plans.sql_statements import LOADED_MOVIES_SQL
 from reelflow.session import new_run_dir
-from reelflow.sinks.tables import CommittedTable, require_unique
+from reelflow.sinks.tables import CommittedTable, replace_table, require_unique
 from reelflow.sources.tables import read_table
 
 CATALOGUE_FILES = ["movies", "movie_links", "tags", "ratings"]
@@ -30,6 +32,12 @@ def _require_inputs(spark: SparkSession, data_dir: str, names: list[str]) -> Non
             raise FileNotFoundError(f"catalogue file {name} is missing from {data_dir}")
 
 
+def store_load(load: cat.Loaded, out_root: str, name: str, key: list[str] | None = None) -> DataFrame:
+    """Replace the table ``name`` and its set-aside rows under ``out_root``; returns the rows as stored."""
+    replace_table(load.set_aside, f"{out_root}/set_aside/{name}")
+    return replace_table(load.kept, f"{out_root}/{name}", require_unique(key) if key else None)
+
+
 def load_catalogue(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Load movies, then links, tags and ratings against the movies just loaded.
 
@@ -40,23 +48,14 @@ def load_catalogue(spark: SparkSession, data_dir: str, out_root: str) -> DataFra
     _require_inputs(spark, data_dir, CATALOGUE_FILES)
     raw = {name: read_table(spark, data_dir, name) for name in CATALOGUE_FILES}
     movies = cat.load_movies(raw["movies"])
-    movie_table = CommittedTable(spark, f"{out_root}/movies")
-    movie_table.write(movies.kept, validate=require_unique(["movie_id"]))
-    loaded_movies = movie_table.read()
-    loads = {
-        "movies": (raw["movies"], movies),
-        "movie_links": (raw["movie_links"], cat.load_links(raw["movie_links"], loaded_movies)),
-        "tags": (raw["tags"], cat.load_tags(raw["tags"], loaded_movies)),
-        "ratings_raw": (raw["ratings"], cat.load_ratings(raw["ratings"], loaded_movies)),
-    }
+    stored = {"movies": store_load(movies, out_root, "movies", ["movie_id"])}
+    links = cat.load_links(raw["movie_links"], stored["movies"])
+    stored["movie_links"] = store_load(links, out_root, "movie_links", ["movie_id"])
+    stored["tags"] = store_load(cat.load_tags(raw["tags"], stored["movies"]), out_root, "tags")
+    stored["ratings_raw"] = store_load(cat.load_ratings(raw["ratings"], stored["movies"]), out_root, "ratings_raw")
     report = []
-    for table_name, (source, result) in loads.items():
-        if table_name != "movies":
-            check = require_unique(["movie_id"]) if table_name == "movie_links" else None
-            CommittedTable(spark, f"{out_root}/{table_name}").write(result.kept, validate=check)
-        CommittedTable(spark, f"{out_root}/set_aside/{table_name}").write(result.set_aside)
-        rows_read = source.count()
-        rows_loaded = CommittedTable(spark, f"{out_root}/{table_name}").read().count()
+    for (table_name, table), source in zip(stored.items(), raw.values(), strict=True):
+        rows_read, rows_loaded = source.count(), table.count()
         report.append((table_name, rows_read, rows_loaded, rows_read - rows_loaded))
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_loaded bigint, rows_set_aside bigint"
@@ -69,27 +68,31 @@ def catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies table: first row per id, genres as a list."""
-    return cat.load_movies(read_table(spark, data_dir, "movies")).kept
+    """The movies table as stored: first row per id, genres as a list."""
+    load = cat.load_movies(read_table(spark, data_dir, "movies"))
+    return store_load(load, new_run_dir(spark, "catalogue"), "movies", ["movie_id"])
 
 
-def _loaded_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_movies(spark, data_dir).select("movie_id")
+def _load_after_movies(spark: SparkSession, data_dir: str, source: str, load: Callable[[DataFrame, DataFrame], cat.Loaded],
+                       name: str, key: list[str] | None = None) -> DataFrame:
+    """Store the movies, then the table ``name`` checked against them."""
+    loaded = load(read_table(spark, data_dir, source), load_movies(spark, data_dir))
+    return store_load(loaded, new_run_dir(spark, "catalogue"), name, key)
 
 
 def load_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """External ids of loaded movies, first row per movie."""
-    return cat.load_links(read_table(spark, data_dir, "movie_links"), _loaded_ids(spark, data_dir)).kept
+    return _load_after_movies(spark, data_dir, "movie_links", cat.load_links, "movie_links", ["movie_id"])
 
 
 def load_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags on loaded movies, with instants."""
-    return cat.load_tags(read_table(spark, data_dir, "tags"), _loaded_ids(spark, data_dir)).kept
+    return _load_after_movies(spark, data_dir, "tags", cat.load_tags, "tags")
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings on loaded movies as one-decimal values, with instants."""
-    return cat.load_ratings(read_table(spark, data_dir, "ratings"), _loaded_ids(spark, data_dir)).kept
+    return _load_after_movies(spark, data_dir, "ratings", cat.load_ratings, "ratings_raw")
 
 
 LOAD_MOVIES_SQL = LOADED_MOVIES_SQL

@@ -31,6 +31,8 @@ CASES = [
     ("movie_catalogue", A.movie_catalogue, A.MOVIE_CATALOGUE_SQL, None),
     ("lookup_viewing_events", A.lookup_viewing_events, A.LOOKUP_VIEWING_EVENTS_SQL, None),
     ("dedupe_viewing_events", A.dedupe_viewing_events, A.DEDUPE_VIEWING_EVENTS_SQL, None),
+    ("peak_concurrent_sessions", A.peak_concurrent_sessions, A.PEAK_CONCURRENT_SESSIONS_SQL, None),
+    ("session_rollup_by_device", A.session_rollup_by_device, A.SESSION_ROLLUP_BY_DEVICE_SQL, None),
 ]
 
 

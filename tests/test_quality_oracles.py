@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from reelflow.plans import delivery as D
@@ -24,6 +26,7 @@ CASES = [
     ("session_diff", D.session_diff, D.SESSION_DIFF_SQL),
     ("normalize_platforms", P.normalize_platforms, P.NORMALIZE_PLATFORMS_SQL),
     ("platform_ingest", P.platform_ingest, P.PLATFORM_INGEST_SQL),
+    ("platform_field_profile", P.platform_field_profile, P.PLATFORM_FIELD_PROFILE_SQL),
 ]
 
 
@@ -65,3 +68,17 @@ def test_event_loads_balance(spark, odd_dir):
         assert report[f]["rows_loaded"] + report[f]["rows_quarantined"] == n
     chunks = L.quarantine_bad_events(spark, odd_dir)
     assert_same_rows(rows_of_spark(chunks), rows_of_duck(con, Q.QUARANTINE_BAD_EVENTS_SQL, chunks.columns), "chunks")
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_lost_events_are_published_once(spark, request, which):
+    """The lost ids match DuckDB, and each record carries its own event and the key of its user."""
+    data_dir = request.getfixturevalue(which)
+    records = D.republish_lost_events(spark, data_dir).collect()
+    expected = rows_of_duck(duck(data_dir), D.LOST_EVENT_IDS_SQL)
+    assert_same_rows([(r["event_id"],) for r in records], expected, "lost events")
+    for r in records:
+        value = json.loads(r["value"])
+        assert value["event_id"] == r["event_id"]
+        owner = r["event_id"] if value["user_id"] is None else value["user_id"]
+        assert bytes(r["key"]) == str(owner).encode()

@@ -9,8 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelflow.operators.quality import volume_anomalies
+from reelflow.plans.delivery import parse_topic
+from reelflow.plans.loads import load_catalogue
 from reelflow.sinks.sessions import read_sessions, upsert_sessions
 from reelflow.sinks.tables import CommittedTable, ConcurrentChange, _publish, _read_text, require_unique
+from reelflow.sources.tables import read_table
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
 
@@ -73,3 +76,17 @@ def test_volume_check_sees_an_empty_day(spark):
     span = tuple(F.lit(d).cast("date") for d in ("2024-03-01", "2024-03-08"))
     found = volume_anomalies(spark.createDataFrame([(d,) for d in days], "day date"), span=span)
     assert _rows(found, "day", "row_count", "direction") == [(dt.date(2024, 3, 8), 0, "low")]
+
+
+def test_jobs_keep_what_they_set_aside(spark, odd_dir, tmp_path):
+    """Loaded, set-aside and rejected rows are all in tables, and together they are the input."""
+    raw = {name: read_table(spark, odd_dir, name) for name in ("movies", "tags", "topic_records")}
+    report = {r["table_name"]: r for r in load_catalogue(spark, odd_dir, str(tmp_path / "catalogue")).collect()}
+    for name in ("movies", "tags"):
+        aside = CommittedTable(spark, f"{tmp_path}/catalogue/set_aside/{name}").read()
+        assert aside.where("reason is null").count() == 0
+        assert report[name]["rows_loaded"] + aside.count() == raw[name].count()
+    accepted = parse_topic(spark, odd_dir, str(tmp_path / "topic")).count()
+    rejected = CommittedTable(spark, f"{tmp_path}/topic/rejected_records").read()
+    assert rejected.columns == ["partition", "offset", "reason"]
+    assert accepted + rejected.count() == raw["topic_records"].count()
