@@ -47,7 +47,6 @@ def gap_sessions(
     *,
     time_col: str = "event_time",
     chunk_seconds: int = DEFAULT_CHUNK_SECONDS,
-    count_movies: bool = False,
     with_position: bool = True,
 ) -> DataFrame:
     """Group timed events into sessions per key; a gap over ``gap`` seconds opens a new one.
@@ -57,7 +56,7 @@ def gap_sessions(
     session. Rows with a NULL time are left out; a NULL key value is a key of
     its own. Output: the keys, start_ts, end_ts, event_count, completed, and
     with ``with_position`` max_position (decimal), max_position_sec (double)
-    and max_duration_sec; with ``count_movies`` also movie_count.
+    and max_duration_sec.
     """
     group_keys = list(keys) + ([] if isinstance(gap, int) else [gap])
     t = F.col(time_col)
@@ -75,8 +74,6 @@ def gap_sessions(
             F.max("position_sec").alias("max_position"),
             F.max("duration_sec").alias("max_duration_sec"),
         ]
-    if count_movies:
-        local_aggs.append(F.collect_set("movie_id").alias("_movies"))
     local = timed.groupBy(*group_keys, "_chunk", F.session_window(t, _gap_interval(gap))).agg(
         *local_aggs
     )
@@ -100,12 +97,6 @@ def gap_sessions(
             F.max("max_position").alias("max_position"),
             F.max("max_duration_sec").alias("max_duration_sec"),
         ]
-    if count_movies:
-        final_aggs.append(
-            F.size(F.array_distinct(F.flatten(F.collect_list("_movies")))).cast("bigint").alias(
-                "movie_count"
-            )
-        )
     out = numbered.groupBy(*group_keys, "_session").agg(*final_aggs).drop("_session")
     if with_position:
         out = out.withColumn("max_position_sec", F.col("max_position").cast("double"))
@@ -117,9 +108,25 @@ def sessionize(events: DataFrame, gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     return gap_sessions(events, ["user_id", "movie_id"], gap)
 
 
+def _stretch(time_col: str, gap: int) -> Column:
+    """Number of the stretch of ``gap`` seconds that a time lies in.
+
+    Two events of a key in one stretch always share a session, and a session
+    has an event in every stretch it touches. So events find their session by
+    an equality join on the stretch.
+    """
+    return F.floor(F.unix_micros(time_col) / F.lit(gap * 1_000_000))
+
+
 def user_sessions(events: DataFrame, gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Sessions per user across movies, with the number of distinct movies in each."""
-    return gap_sessions(events, ["user_id"], gap, count_movies=True)
+    sessions = gap_sessions(events, ["user_id"], gap)
+    covered = sessions.withColumn("_stretch", F.explode(F.sequence(_stretch("start_ts", gap), _stretch("end_ts", gap))))
+    seen = events.where("event_time is not null and movie_id is not null").select(
+        F.col("user_id").alias("_user"), _stretch("event_time", gap).alias("_at"), "movie_id"
+    ).distinct()
+    same = covered["user_id"].eqNullSafe(seen["_user"]) & (covered["_stretch"] == seen["_at"])
+    return covered.join(seen, same, "left").groupBy(*sessions.columns).agg(F.count_distinct("movie_id").alias("movie_count"))
 
 
 def labelled_sessions(events: DataFrame) -> DataFrame:
@@ -306,21 +313,13 @@ def peak_concurrent_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def session_devices(sessions: DataFrame, events: DataFrame, gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:
-    """(session_id, device): the distinct devices among each session's events; sessions without one are left out.
-
-    Two events of a pair in the same stretch of ``gap`` seconds always share a
-    session, and a session has an event in every stretch it touches. So
-    events find their session by an equality join on the stretch.
-    """
-    def stretch(time_col: str) -> Column:
-        return F.floor(F.unix_micros(time_col) / F.lit(gap * 1_000_000))
-
+    """(session_id, device): the distinct devices among each session's events; sessions without one are left out."""
     seen = events.where("event_time is not null and device is not null and user_id is not null").select(
-        "user_id", "movie_id", stretch("event_time").alias("stretch"), "device"
+        "user_id", "movie_id", _stretch("event_time", gap).alias("stretch"), "device"
     ).distinct()
     covered = sessions.select(
         "session_id", F.col("user_id").alias("_user"), F.col("movie_id").alias("_movie"),
-        F.explode(F.sequence(stretch("start_ts"), stretch("end_ts"))).alias("_stretch"),
+        F.explode(F.sequence(_stretch("start_ts", gap), _stretch("end_ts", gap))).alias("_stretch"),
     )
     same = (
         (seen["user_id"] == covered["_user"]) & seen["movie_id"].eqNullSafe(covered["_movie"])

@@ -13,6 +13,7 @@ from reelflow.plans.delivery import parse_topic
 from reelflow.plans.loads import load_catalogue
 from reelflow.sinks.sessions import read_sessions, upsert_sessions
 from reelflow.sinks.tables import CommittedTable, ConcurrentChange, _publish, _read_text, require_unique
+from reelflow.sinks.topic import stamp_in_order
 from reelflow.sources.tables import read_table
 
 T0 = dt.datetime(2024, 3, 1, 12, 0, 0)
@@ -90,3 +91,11 @@ def test_jobs_keep_what_they_set_aside(spark, odd_dir, tmp_path):
     rejected = CommittedTable(spark, f"{tmp_path}/topic/rejected_records").read()
     assert rejected.columns == ["partition", "offset", "reason"]
     assert accepted + rejected.count() == raw["topic_records"].count()
+
+
+def test_topic_files_keep_their_order_beyond_a_thousand(tmp_path, spark):
+    names = ["part-00002-ab-c000.snappy.parquet", "part-00001-ab-c1000.snappy.parquet", "part-00001-ab-c101.snappy.parquet"]
+    for name in names:
+        (tmp_path / name).touch()
+    assert stamp_in_order(spark, str(tmp_path)) == 3
+    assert sorted(names, key=lambda n: (tmp_path / n).stat().st_mtime) == [names[2], names[1], names[0]]
