@@ -119,9 +119,13 @@ def movie_catalogue(movies: DataFrame, links: DataFrame, meta: DataFrame) -> Dat
 
 def movie_runtimes(links: DataFrame, meta: DataFrame) -> DataFrame:
     """runtime_min per movie, through its first link row's tmdb id (NULL when absent)."""
-    first_link, _ = first_by_line(links)
+    return linked_runtimes(first_by_line(links)[0], meta)
+
+
+def linked_runtimes(links: DataFrame, meta: DataFrame) -> DataFrame:
+    """runtime_min per movie of ``links``, which hold one row per movie as in the loaded table."""
     return (
-        first_link.select("movie_id", blank_to_null(F.col("tmdb_id").cast("string")).alias("tmdb_id"))
+        links.select("movie_id", blank_to_null(F.col("tmdb_id").cast("string")).alias("tmdb_id"))
         .join(meta.select("tmdb_id", "runtime_min"), "tmdb_id", "left")
         .select("movie_id", "runtime_min")
     )

@@ -170,3 +170,32 @@ def late_records(
     marks = batch_watermarks(timed, batch_col, delay_sec, time_col)
     _, dropped = drop_late(timed, marks, batch_col, gap_sec, time_col)
     return dropped.withColumn("watermark", F.timestamp_micros("_wm")).drop("_wm")
+
+
+def split_sessions(records: DataFrame, pieces: DataFrame, marks: DataFrame, gap_sec: int, delay_sec: int,
+                   batch_col: str) -> DataFrame:
+    """Per session of all ``records``: how many stream sessions (``pieces``) it holds, and its latest record.
+
+    Sessions are per user and movie. ``late_us`` is the greatest lateness of a session's records: how far
+    the greatest event time of earlier batches lies beyond the record's own, NULL in the first batch.
+
+    Records of a key within one gap-wide slice of time always share a session, so slices are aggregated
+    first; ordering a key then takes at most one row per slice and piece, however hot the key.
+    """
+    keys, gap_us = ["user_id", "movie_id"], gap_sec * MICROS
+    timed = records.join(marks.select(batch_col, "_wm"), batch_col).withColumn("_t", F.unix_micros("event_time"))
+    slices = timed.groupBy(*keys, F.floor(F.col("_t") / gap_us).alias("_slice")).agg(
+        F.min("_t").alias("_from"), F.max("_t").alias("_to"),
+        F.max(F.col("_wm") + F.lit(delay_sec * MICROS) - F.col("_t")).alias("_late"),
+    ).select(*keys, "_from", "_to", "_late", F.lit(0).alias("_piece"))
+    start = F.unix_micros("start_ts")
+    rows = slices.unionByName(pieces.select(
+        *keys, start.alias("_from"), start.alias("_to"), F.lit(None).cast("bigint").alias("_late"), F.lit(1).alias("_piece")))
+    line = Window.partitionBy(*keys).orderBy("_from", "_piece")
+    before = F.max("_to").over(line.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("_from") - before > gap_us, F.lit(True)).cast("int")
+    return rows.withColumn("_opens", opens).withColumn(
+        "_session", F.sum("_opens").over(line.rowsBetween(Window.unboundedPreceding, 0))
+    ).groupBy(*keys, "_session").agg(
+        F.timestamp_micros(F.min("_from")).alias("start_ts"), F.sum("_piece").alias("pieces"), F.max("_late").alias("late_us")
+    ).drop("_session")

@@ -23,13 +23,14 @@ from reelflow.sources.tables import read_table
 CATALOGUE_FILES = ["movies", "movie_links", "tags", "ratings"]
 
 
-def _require_inputs(spark: SparkSession, data_dir: str, names: list[str]) -> None:
+def require_files(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Fail unless every named file lies in ``folder``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}")
         if not path.getFileSystem(conf).exists(path):
-            raise FileNotFoundError(f"catalogue file {name} is missing from {data_dir}")
+            raise FileNotFoundError(f"{name} is missing from {folder}")
 
 
 def store_load(load: cat.Loaded, out_root: str, name: str, key: list[str] | None = None) -> DataFrame:
@@ -39,14 +40,19 @@ def store_load(load: cat.Loaded, out_root: str, name: str, key: list[str] | None
 
 
 def load_catalogue(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Load the catalogue from the tables stored in ``data_dir``; see ``load_catalogue_rows``."""
+    require_files(spark, data_dir, [f"{name}.parquet" for name in CATALOGUE_FILES])
+    return load_catalogue_rows(spark, {name: read_table(spark, data_dir, name) for name in CATALOGUE_FILES}, out_root)
+
+
+def load_catalogue_rows(spark: SparkSession, raw: dict[str, DataFrame], out_root: str) -> DataFrame:
     """Load movies, then links, tags and ratings against the movies just loaded.
 
+    ``raw`` holds the rows of the files, by the names and in the order of ``CATALOGUE_FILES``.
     Each table is replaced in full; set-aside rows go to ``set_aside/<table>``
     with a reason. Movie metadata is not touched. Returns one report row per
     table: rows read, loaded and set aside.
     """
-    _require_inputs(spark, data_dir, CATALOGUE_FILES)
-    raw = {name: read_table(spark, data_dir, name) for name in CATALOGUE_FILES}
     movies = cat.load_movies(raw["movies"])
     stored = {"movies": store_load(movies, out_root, "movies", ["movie_id"])}
     links = cat.load_links(raw["movie_links"], stored["movies"])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelflow.operators import replay as rp
+from reelflow.operators.audit import in_windows
 from reelflow.operators.enrich import enrich_sessions
 from reelflow.plans import inputs
 from reelflow.plans.delivery import TOPIC_EVENTS_SQL, topic_events
@@ -120,6 +121,23 @@ def stream_platform_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("platform", "user_id", "movie_id", "start_ts", "end_ts", "event_count", "completed")
 
 
+def late_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per failure experiment: sessions that late events split in the stream, and how late those came."""
+    records = batched_topic(spark, data_dir)
+    marks = rp.batch_watermarks(records, BATCH, DELAY_SEC)
+    whole = rp.split_sessions(records, stream_sessions(spark, data_dir, records), marks, GAP_SEC, DELAY_SEC, BATCH)
+    experiments = read_table(spark, data_dir, "experiments")
+    split = F.col("pieces") > 1
+    counts = in_windows(whole, experiments, "start_ts").groupBy("experiment_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(split).alias("split_sessions"),
+        F.sum(F.when(split, F.col("pieces"))).alias("stream_pieces"),
+        (F.max(F.when(split, F.col("late_us"))) / rp.MICROS).alias("max_late_sec"),
+    )
+    return experiments.select("experiment_id", "scenario").join(counts, "experiment_id", "left").fillna(
+        0, ["sessions", "split_sessions", "stream_pieces"])
+
+
 STREAM_LATE_EVENTS_SQL = f"""
 WITH ev AS (
   SELECT *, date_trunc('minute', received_at) AS b FROM ({TOPIC_EVENTS_SQL}) WHERE event_time IS NOT NULL

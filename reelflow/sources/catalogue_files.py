@@ -48,6 +48,12 @@ def with_line_numbers(df: DataFrame) -> DataFrame:
 
 
 def read_catalogue_file(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """A catalogue file as the table the loaders take: renamed, typed, empty text as NULL, with line_no."""
+    """A catalogue file as the table the loaders take: renamed, typed, empty text as NULL.
+
+    Movies and links carry ``line_no``, since their first row per movie wins. A tag may be empty text.
+    """
     schema, mapping = CATALOGUE_LAYOUTS[kind]
-    return with_line_numbers(conform(read_csv(spark, path, schema), mapping))
+    rows = conform(read_csv(spark, path, schema), mapping)
+    if kind in ("movies", "links"):
+        return with_line_numbers(rows)
+    return rows.withColumn("tag", F.coalesce("tag", F.lit(""))) if kind == "tags" else rows
