@@ -4,7 +4,8 @@ Documents are cut into overlapping paragraphs of fixed length that start where t
 five words is least within a stretch of words. The choice depends on nearby words only, so a passage
 brings its paragraphs along wherever it is copied: any copied passage of ``stretch + length - 1``
 words shares at least one whole paragraph with its source. Paragraphs that collide in a MinHash band
-are compared, and similar ones form components, of which one document keeps its text.
+are compared, and similar ones form components, of which one document keeps its text. Around the ends
+of what is found this way every run of 20 words is looked up, so a passage is known to its last word.
 
 Two paragraphs of 20 words and 16 different shingles reach a similarity of 0.8 only if they share 15
 shingles, that is, a run of 19 words. So within a band each paragraph meets the least one that has
@@ -91,12 +92,8 @@ def _paragraph_table(docs: DataFrame, bands: int) -> DataFrame:
     return stored(docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema), "paragraphs")
 
 
-def _similar(pairs: DataFrame, places: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (digest, least) whose texts have at least this Jaccard similarity of five-word shingles.
-
-    ``places`` says where each digest stands: (digest, doc_id, start). Texts travel compressed.
-    """
-    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "start")).alias("wanted"))
+def _texts_with(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted`` (doc_id, wanted) with the text of each document, which travels compressed: (doc_id, packed, wanted)."""
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,13 +101,25 @@ def _similar(pairs: DataFrame, places: DataFrame, docs: DataFrame, similarity: f
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "packed"])
 
     texts = docs.where("text is not null").select(F.col("doc_id").cast("bigint"), "text").mapInArrow(compress, "doc_id bigint, packed binary")
-    texts = texts.join(wanted, "doc_id").select("packed", "wanted")
+    return texts.join(wanted, "doc_id").select("doc_id", "packed", "wanted")
+
+
+def _unpacked(packed: bytes) -> list[bytes]:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True).lower().split()
+
+
+def _similar(pairs: DataFrame, places: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (digest, least) whose texts have at least this Jaccard similarity of five-word shingles.
+
+    ``places`` says where each digest stands: (digest, doc_id, start).
+    """
+    texts = _texts_with(docs, places.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "start")).alias("wanted"))).drop("doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, sets = [], []
             for packed, wanted in zip(utf8(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-                words = pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd", asbytes=True).lower().split()
+                words = _unpacked(packed)
                 for w in wanted:
                     own = words[w["start"] : w["start"] + LENGTH]
                     digests.append(w["digest"])
@@ -129,8 +138,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
 
     Positions count words; ``end`` is exclusive. ``keep_doc_ids`` are the documents that keep the
     passage: of each component of similar paragraphs the one with the least doc_id. Copied passages
-    of 50 words or more are always found, shorter ones from 20 words on by chance; edited ones if a
-    paragraph is still similar. Within a band every paragraph is compared with the least one of the group
+    of 50 words or more are always found, and to their last word, shorter ones from 20 words on by chance;
+    edited ones if a paragraph is still similar. Within a band every paragraph is compared with the least one of the group
     and the least ones that share its first or last 19 words, so a group of any size costs at most three
     comparisons per member. A document without a doc_id is left alone, and
     rows that share a doc_id count as one document; texts under 20 words have no passages.
@@ -154,12 +163,67 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     members = members.withColumn("component", F.coalesce("component", "digest"))
     keepers = members.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("keeper"))
     copies = members.join(keepers, "component").where("doc_id <> keeper.doc_id")
-    found = copies.groupBy("doc_id").agg(F.collect_set(F.struct("start", "keeper")).alias("found"))
-    return _joined_up(found)
+    found = copies.groupBy("doc_id").agg(F.collect_set(F.struct("start", "component", "keeper")).alias("found"))
+    spans = stored(_joined_up(found), "spans")
+    parts = spans.select("doc_id", "start", "end", "keep_doc_ids").unionByName(_beyond_ends(spans, members, docs))
+    return _merged(parts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "keep_doc_ids")).alias("parts")))
+
+
+def _beyond_ends(spans: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, start, end, keep_doc_ids): the runs of 20 words around the ends of ``spans`` that a document with a lesser doc_id has too.
+
+    A passage reaches at most a stretch beyond its outermost paragraphs. All documents with such a
+    paragraph are looked at, since the one that keeps it may have less of the passage than another.
+    """
+    ends = F.explode(F.array(F.struct(F.col("first").alias("component"), F.lit(-1).alias("side")), F.struct(F.col("last").alias("component"), F.lit(1).alias("side"))))
+    ends = spans.select(ends.alias("end")).select("end.*").distinct()
+    wanted = members.join(ends, "component").groupBy("doc_id").agg(F.collect_set(F.struct("start", "side")).alias("wanted"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, starts, windows = [], [], []
+            for i, (packed, wanted) in enumerate(zip(utf8(batch.column(1)), batch.column(2).to_pylist(), strict=True)):
+                words, places = _unpacked(packed), set()
+                for w in wanted:
+                    places.update(range(w["start"] - STRETCH, w["start"]) if w["side"] < 0 else range(w["start"] + 1, w["start"] + STRETCH + 1))
+                at = np.array(sorted(p for p in places if 0 <= p <= len(words) - LENGTH), np.int64)
+                if len(at):
+                    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, words[at[0] : at[-1] + LENGTH])), dtype=np.uint64)
+                    ids.append(np.full(len(at), i))
+                    starts.append(at)
+                    windows.append(_windows(hashes, LENGTH)[at - at[0]])
+            if ids:
+                columns = [batch.column(0).take(pa.array(np.concatenate(ids))), pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(windows).view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "window"])
+
+    near = stored(_texts_with(docs, wanted).mapInArrow(run, "doc_id bigint, start int, window bigint"), "ends")
+    first = near.groupBy("window").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("window", "lo")
+    return near.join(first, "window").where("doc_id > lo").select("doc_id", "start", (F.col("start") + LENGTH).alias("end"), F.array("lo").alias("keep_doc_ids"))
+
+
+def _merged(parts: DataFrame) -> DataFrame:
+    """One row for all parts of a document that overlap or touch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[list] = []
+            for doc_id, parts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                own: list[list] = []
+                for p in sorted(parts, key=lambda p: p["start"]):
+                    if not own or p["start"] > own[-1][2]:
+                        own.append([doc_id, p["start"], p["end"], set()])
+                    own[-1][2] = max(own[-1][2], p["end"])
+                    own[-1][3].update(p["keep_doc_ids"])
+                rows += own
+            ids, starts, ends, keepers = list(zip(*rows, strict=True)) or [()] * 4
+            columns = [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array([sorted(k) for k in keepers], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "keep_doc_ids"])
+
+    return parts.mapInArrow(run, "doc_id bigint, start int, end int, keep_doc_ids array<bigint>")
 
 
 def _joined_up(found: DataFrame) -> DataFrame:
-    """Join paragraphs of a document into passages.
+    """Join paragraphs of a document into passages, each with the components of its first and last one.
 
     They belong together if they touch, or if in the keeper's text too they follow one another at
     about the same short distance.
@@ -177,15 +241,15 @@ def _joined_up(found: DataFrame) -> DataFrame:
                 for f in sorted(found, key=lambda f: f["start"]):
                     start, keeper = f["start"], f["keeper"]
                     if not own or not follows(own[-1], start, keeper):
-                        own.append([doc_id, start, 0, set(), None])
-                    own[-1][2], own[-1][4] = start + LENGTH, (keeper["doc_id"], keeper["start"] + LENGTH)
+                        own.append([doc_id, start, 0, set(), None, f["component"], 0])
+                    own[-1][2], own[-1][4], own[-1][6] = start + LENGTH, (keeper["doc_id"], keeper["start"] + LENGTH), f["component"]
                     own[-1][3].add(keeper["doc_id"])
-                rows += [x[:4] for x in own]
-            columns = list(zip(*rows, strict=True)) or [()] * 4
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array([sorted(x) for x in c] if i == 3 else c, k) for i, (c, k) in enumerate(zip(columns, kinds, strict=True))], ["doc_id", "start", "end", "keep_doc_ids"])
+                rows += [[*x[:3], sorted(x[3]), *x[5:]] for x in own]
+            columns = list(zip(*rows, strict=True)) or [()] * 6
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "start", "end", "keep_doc_ids", "first", "last"])
 
-    return found.mapInArrow(run, "doc_id bigint, start int, end int, keep_doc_ids array<bigint>")
+    return found.mapInArrow(run, "doc_id bigint, start int, end int, keep_doc_ids array<bigint>, first bigint, last bigint")
 
 
 def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:

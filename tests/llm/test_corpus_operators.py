@@ -93,6 +93,19 @@ def test_shared_passages(docs):
     assert cut[32].split()[30:90] == words(1000, 60) and len(cut[33].split()) < 86
 
 
+def test_copied_passages_go_to_their_last_word(spark):
+    """Invented texts: 40 passages, each whole in two documents, and its middle alone in one before them."""
+    rows, left = [], {}
+    for i in range(40):
+        passage, before, after = words(100 + i, 50 + i), words(200 + i, 35), words(300 + i, 35)
+        rows.append((i, " ".join(words(400 + i, 30) + passage[12:-12] + words(500 + i, 30))))
+        rows.append((100 + i, " ".join(words(600 + i, 30) + passage + words(700 + i, 30))))
+        rows.append((200 + i, " ".join(before + passage + after)))
+        left[200 + i] = before + after
+    cut = passages.cut_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).where("doc_id >= 200").collect()
+    assert {r.doc_id: r.text.split() for r in cut} == left
+
+
 def test_edited_passages_meet_beside_other_texts(spark):
     """Families of passages that differ in one word, among others with the same opening: every similar pair is found."""
 
