@@ -42,7 +42,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in which each repeated passage stands once in the corpus."""
+    """Documents in which each passage that several of them share stands in one only."""
     return cut_repeated_passages(docs)
 
 

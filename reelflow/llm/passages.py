@@ -54,7 +54,7 @@ def _windows(words: np.ndarray, size: int) -> np.ndarray:
 
 def paragraphs(text: bytes, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Starts (in words), content hashes, hashes of all but the last and all but the first word
-    [paragraph, 2], and band keys [paragraph, band]; a repeat inside the text counts once."""
+    [paragraph, 2], and band keys [paragraph, band]; a repeat inside the text has its own row."""
     words = text.lower().split()
     if len(words) < LENGTH:
         return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty((0, 2), np.uint64), np.empty((0, bands), np.uint64)
@@ -63,8 +63,7 @@ def paragraphs(text: bytes, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     stretches = np.lib.stride_tricks.sliding_window_view(shingles, min(STRETCH, len(shingles)))
     starts = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
     starts = starts[starts <= len(words) - LENGTH]
-    whole, first = np.unique(_windows(hashes, LENGTH)[starts], return_index=True)
-    starts = starts[first]
+    whole = _windows(hashes, LENGTH)[starts]
     runs = _windows(hashes, LENGTH - 1)[starts[:, None] + np.arange(2)]
     own = shingles[starts[:, None] + np.arange(LENGTH - SHINGLE + 1)]
     keys = np.empty((len(starts), bands), np.uint64)
@@ -139,7 +138,8 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     Positions count words; ``end`` is exclusive. ``keep_doc_ids`` are the documents that keep the
     passage: of each component of similar paragraphs the one with the least doc_id. Copied passages
     of 50 words or more are always found, and to their last word, shorter ones from 20 words on by chance;
-    edited ones if a paragraph is still similar. Within a band every paragraph is compared with the least one of the group
+    edited ones if a paragraph is still similar. A document that holds such a passage several times has each
+    of them reported, but the one that keeps it keeps its own repeats. Within a band every paragraph is compared with the least one of the group
     and the least ones that share its first or last 19 words, so a group of any size costs at most three
     comparisons per member. A document without a doc_id is left alone, and
     rows that share a doc_id count as one document; texts under 20 words have no passages.

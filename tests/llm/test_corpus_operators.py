@@ -106,6 +106,14 @@ def test_copied_passages_go_to_their_last_word(spark):
     assert {r.doc_id: r.text.split() for r in cut} == left
 
 
+def test_passage_repeated_in_a_document_goes_everywhere(spark):
+    """An invented notice that one text holds once and another three times."""
+    notice, own = words(60, 60), [words(61 + i, 80) for i in range(5)]
+    rows = [(1, " ".join(own[0] + notice)), (2, " ".join(own[1] + notice + own[2] + notice + own[3] + notice + own[4]))]
+    cut = {r.doc_id: r.text.split() for r in passages.cut_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert cut == {1: own[0] + notice, 2: sum(own[1:], [])}
+
+
 def test_edited_passages_meet_beside_other_texts(spark):
     """Families of passages that differ in one word, among others with the same opening: every similar pair is found."""
 
