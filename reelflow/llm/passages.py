@@ -72,35 +72,40 @@ def paragraphs(text: bytes, bands: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return starts, whole, runs, keys
 
 
+def _by_row(docs: DataFrame) -> DataFrame:
+    """(doc_id, row, text); ``row`` is a digest of the text and tells rows with the same doc_id apart."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("row"), "text")
+
+
 def _paragraph_table(docs: DataFrame, bands: int) -> DataFrame:
-    """(doc_id, start, digest, run0, run1, key0, key1, ...) of all paragraphs, written to the shared folder."""
+    """(doc_id, row, start, digest, run0, run1, key0, key1, ...) of all paragraphs, written to the shared folder."""
     names = ["run0", "run1", *[f"key{i}" for i in range(bands)]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [paragraphs(t, bands) for t in utf8(batch.column(1))]
+            found = [paragraphs(t, bands) for t in utf8(batch.column(2))]
             if not found:
                 continue
             starts, digests, runs, keys = (np.concatenate(x) for x in zip(*found, strict=True))
-            ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found])))
+            at = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
             hashes = [pa.array(x.copy().view(np.int64)) for x in (digests, *runs.T, *keys.T)]
-            columns = [ids, pa.array(starts.astype(np.int32)), *hashes]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "digest", *names])
+            columns = [batch.column(0).take(at), batch.column(1).take(at), pa.array(starts.astype(np.int32)), *hashes]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "start", "digest", *names])
 
-    schema = "doc_id bigint, start int, digest bigint, " + ", ".join(f"{n} bigint" for n in names)
-    return stored(docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, schema), "paragraphs")
+    schema = "doc_id bigint, row bigint, start int, digest bigint, " + ", ".join(f"{n} bigint" for n in names)
+    return stored(_by_row(docs.where("doc_id is not null")).mapInArrow(run, schema), "paragraphs")
 
 
 def _texts_with(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``wanted`` (doc_id, wanted) with the text of each document, which travels compressed: (doc_id, packed, wanted)."""
+    """``wanted`` (doc_id, row, wanted) with the text of each row, which travels compressed: (doc_id, row, packed, wanted)."""
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [len(t).to_bytes(8) + pa.compress(t, "zstd", asbytes=True) for t in utf8(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "packed"])
+            texts = [len(t).to_bytes(8) + pa.compress(t, "zstd", asbytes=True) for t in utf8(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["doc_id", "row", "packed"])
 
-    texts = docs.where("text is not null").select(F.col("doc_id").cast("bigint"), "text").mapInArrow(compress, "doc_id bigint, packed binary")
-    return texts.join(wanted, "doc_id").select("doc_id", "packed", "wanted")
+    texts = _by_row(docs.where("text is not null")).mapInArrow(compress, "doc_id bigint, row bigint, packed binary")
+    return texts.join(wanted, ["doc_id", "row"]).select("doc_id", "row", "packed", "wanted")
 
 
 def _unpacked(packed: bytes) -> list[bytes]:
@@ -110,9 +115,9 @@ def _unpacked(packed: bytes) -> list[bytes]:
 def _similar(pairs: DataFrame, places: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (digest, least) whose texts have at least this Jaccard similarity of five-word shingles.
 
-    ``places`` says where each digest stands: (digest, doc_id, start).
+    ``places`` says where each digest stands: (digest, doc_id, row, start).
     """
-    texts = _texts_with(docs, places.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "start")).alias("wanted"))).drop("doc_id")
+    texts = _texts_with(docs, places.groupBy("doc_id", "row").agg(F.collect_list(F.struct("digest", "start")).alias("wanted"))).select("packed", "wanted")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +131,6 @@ def _similar(pairs: DataFrame, places: DataFrame, docs: DataFrame, similarity: f
                     sets.append([int.from_bytes(x, signed=True) for x in shingles])
             yield pa.RecordBatch.from_arrays([pa.array(digests, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["digest", "shingles"])
 
-    # Rows that share a doc_id can differ in text; the digest then belongs to one of them.
     shingles = stored(texts.mapInArrow(run, "digest bigint, shingles array<bigint>"), "shingles").dropDuplicates(["digest"])
     both = pairs.join(shingles, "digest").join(shingles.select(F.col("digest").alias("least"), F.col("shingles").alias("others")), "least")
     return both.where(F.size(F.array_intersect("shingles", "others")) >= similarity * F.size(F.array_union("shingles", "others"))).select("digest", "least")
@@ -142,13 +146,18 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     of them reported, but the one that keeps it keeps its own repeats. Within a band every paragraph is compared with the least one of the group
     and the least ones that share its first or last 19 words, so a group of any size costs at most three
     comparisons per member. A document without a doc_id is left alone, and
-    rows that share a doc_id count as one document; texts under 20 words have no passages.
+    rows that share a doc_id are not compared with one another; texts under 20 words have no passages.
     """
+    return _passages_by_row(docs, similarity, recall).drop("row")
+
+
+def _passages_by_row(docs: DataFrame, similarity: float = 0.8, recall: float = 0.95) -> DataFrame:
+    """The passages of ``repeated_passages`` with the row that holds them: (doc_id, row, start, end, keep_doc_ids)."""
     shared_dir(docs.sparkSession)
     bands = bands_for(similarity, recall)
     table = _paragraph_table(docs, bands)
     keys = F.explode(F.array(*[f"key{i}" for i in range(bands)])).alias("key")
-    rows = table.select("doc_id", "start", "digest", "run0", "run1", keys)
+    rows = table.select("doc_id", "row", "start", "digest", "run0", "run1", keys)
     shared = rows.groupBy("key").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("key")
     hits = stored(rows.join(shared, "key"), "collisions")
     met = hits.select("key", "digest", "run0", "run1").distinct()
@@ -157,32 +166,32 @@ def repeated_passages(docs: DataFrame, similarity: float = 0.8, recall: float =
     least = met.groupBy("group").agg(F.min("digest").alias("least"))
     pairs = met.join(least, "group").where("digest <> least").select("digest", "least").distinct()
     compared = pairs.select("digest").union(pairs.select("least")).distinct()
-    places = hits.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("at")).join(compared, "digest").select("digest", "at.*")
+    places = hits.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "row")).alias("at")).join(compared, "digest").select("digest", "at.*")
     component = connected_components(_similar(pairs, places, docs, similarity))
-    members = hits.select("doc_id", "start", "digest").distinct().join(component.withColumnRenamed("node", "digest"), "digest", "left")
+    members = hits.select("doc_id", "row", "start", "digest").distinct().join(component.withColumnRenamed("node", "digest"), "digest", "left")
     members = members.withColumn("component", F.coalesce("component", "digest"))
     keepers = members.groupBy("component").agg(F.min(F.struct("doc_id", "start")).alias("keeper"))
     copies = members.join(keepers, "component").where("doc_id <> keeper.doc_id")
-    found = copies.groupBy("doc_id").agg(F.collect_set(F.struct("start", "component", "keeper")).alias("found"))
+    found = copies.groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "component", "keeper")).alias("found"))
     spans = stored(_joined_up(found), "spans")
-    parts = spans.select("doc_id", "start", "end", "keep_doc_ids").unionByName(_beyond_ends(spans, members, docs))
-    return _merged(parts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "keep_doc_ids")).alias("parts")))
+    parts = spans.select("doc_id", "row", "start", "end", "keep_doc_ids").unionByName(_beyond_ends(spans, members, docs))
+    return _merged(parts.groupBy("doc_id", "row").agg(F.collect_list(F.struct("start", "end", "keep_doc_ids")).alias("parts")))
 
 
 def _beyond_ends(spans: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
-    """(doc_id, start, end, keep_doc_ids): the runs of 20 words around the ends of ``spans`` that a document with a lesser doc_id has too.
+    """(doc_id, row, start, end, keep_doc_ids): the runs of 20 words around the ends of ``spans`` that a document with a lesser doc_id has too.
 
     A passage reaches at most a stretch beyond its outermost paragraphs. All documents with such a
     paragraph are looked at, since the one that keeps it may have less of the passage than another.
     """
     ends = F.explode(F.array(F.struct(F.col("first").alias("component"), F.lit(-1).alias("side")), F.struct(F.col("last").alias("component"), F.lit(1).alias("side"))))
     ends = spans.select(ends.alias("end")).select("end.*").distinct()
-    wanted = members.join(ends, "component").groupBy("doc_id").agg(F.collect_set(F.struct("start", "side")).alias("wanted"))
+    wanted = members.join(ends, "component").groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "side")).alias("wanted"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, starts, windows = [], [], []
-            for i, (packed, wanted) in enumerate(zip(utf8(batch.column(1)), batch.column(2).to_pylist(), strict=True)):
+            for i, (packed, wanted) in enumerate(zip(utf8(batch.column(2)), batch.column(3).to_pylist(), strict=True)):
                 words, places = _unpacked(packed), set()
                 for w in wanted:
                     places.update(range(w["start"] - STRETCH, w["start"]) if w["side"] < 0 else range(w["start"] + 1, w["start"] + STRETCH + 1))
@@ -193,12 +202,13 @@ def _beyond_ends(spans: DataFrame, members: DataFrame, docs: DataFrame) -> DataF
                     starts.append(at)
                     windows.append(_windows(hashes, LENGTH)[at - at[0]])
             if ids:
-                columns = [batch.column(0).take(pa.array(np.concatenate(ids))), pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(windows).view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "window"])
+                own = pa.array(np.concatenate(ids))
+                columns = [batch.column(0).take(own), batch.column(1).take(own), pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(windows).view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "start", "window"])
 
-    near = stored(_texts_with(docs, wanted).mapInArrow(run, "doc_id bigint, start int, window bigint"), "ends")
+    near = stored(_texts_with(docs, wanted).mapInArrow(run, "doc_id bigint, row bigint, start int, window bigint"), "ends")
     first = near.groupBy("window").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi").select("window", "lo")
-    return near.join(first, "window").where("doc_id > lo").select("doc_id", "start", (F.col("start") + LENGTH).alias("end"), F.array("lo").alias("keep_doc_ids"))
+    return near.join(first, "window").where("doc_id > lo").select("doc_id", "row", "start", (F.col("start") + LENGTH).alias("end"), F.array("lo").alias("keep_doc_ids"))
 
 
 def _merged(parts: DataFrame) -> DataFrame:
@@ -207,19 +217,19 @@ def _merged(parts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[list] = []
-            for doc_id, parts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for doc_id, row, parts in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 own: list[list] = []
                 for p in sorted(parts, key=lambda p: p["start"]):
-                    if not own or p["start"] > own[-1][2]:
-                        own.append([doc_id, p["start"], p["end"], set()])
-                    own[-1][2] = max(own[-1][2], p["end"])
-                    own[-1][3].update(p["keep_doc_ids"])
+                    if not own or p["start"] > own[-1][3]:
+                        own.append([doc_id, row, p["start"], p["end"], set()])
+                    own[-1][3] = max(own[-1][3], p["end"])
+                    own[-1][4].update(p["keep_doc_ids"])
                 rows += own
-            ids, starts, ends, keepers = list(zip(*rows, strict=True)) or [()] * 4
-            columns = [pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array([sorted(k) for k in keepers], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "keep_doc_ids"])
+            ids, own_rows, starts, ends, keepers = list(zip(*rows, strict=True)) or [()] * 5
+            columns = [pa.array(ids, pa.int64()), pa.array(own_rows, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array([sorted(k) for k in keepers], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "start", "end", "keep_doc_ids"])
 
-    return parts.mapInArrow(run, "doc_id bigint, start int, end int, keep_doc_ids array<bigint>")
+    return parts.mapInArrow(run, "doc_id bigint, row bigint, start int, end int, keep_doc_ids array<bigint>")
 
 
 def _joined_up(found: DataFrame) -> DataFrame:
@@ -230,26 +240,26 @@ def _joined_up(found: DataFrame) -> DataFrame:
     """
 
     def follows(last: list, start: int, keeper: dict) -> bool:
-        gap, (doc_id, end) = start - last[2], last[4]
+        gap, (doc_id, end) = start - last[3], last[5]
         return gap <= 0 or gap <= STRETCH and keeper["doc_id"] == doc_id and abs(keeper["start"] - end - gap) <= SHINGLE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[list] = []
-            for doc_id, found in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            for doc_id, row, found in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 own: list[list] = []
                 for f in sorted(found, key=lambda f: f["start"]):
                     start, keeper = f["start"], f["keeper"]
                     if not own or not follows(own[-1], start, keeper):
-                        own.append([doc_id, start, 0, set(), None, f["component"], 0])
-                    own[-1][2], own[-1][4], own[-1][6] = start + LENGTH, (keeper["doc_id"], keeper["start"] + LENGTH), f["component"]
-                    own[-1][3].add(keeper["doc_id"])
-                rows += [[*x[:3], sorted(x[3]), *x[5:]] for x in own]
-            columns = list(zip(*rows, strict=True)) or [()] * 6
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "start", "end", "keep_doc_ids", "first", "last"])
+                        own.append([doc_id, row, start, 0, set(), None, f["component"], 0])
+                    own[-1][3], own[-1][5], own[-1][7] = start + LENGTH, (keeper["doc_id"], keeper["start"] + LENGTH), f["component"]
+                    own[-1][4].add(keeper["doc_id"])
+                rows += [[*x[:4], sorted(x[4]), *x[6:]] for x in own]
+            columns = list(zip(*rows, strict=True)) or [()] * 7
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["doc_id", "row", "start", "end", "keep_doc_ids", "first", "last"])
 
-    return found.mapInArrow(run, "doc_id bigint, start int, end int, keep_doc_ids array<bigint>, first bigint, last bigint")
+    return found.mapInArrow(run, "doc_id bigint, row bigint, start int, end int, keep_doc_ids array<bigint>, first bigint, last bigint")
 
 
 def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -264,8 +274,9 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 def cut_repeated_passages(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with each repeated passage left in one document; a document of which no word is left goes."""
-    spans = repeated_passages(docs, similarity).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    joined = without(docs, ["_id", "_spans"]).join(spans, F.col("doc_id").cast("bigint") == F.col("_id"), "left").drop("_id")
+    spans = _passages_by_row(docs, similarity).groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    same = (F.col("doc_id").cast("bigint") == F.col("_id")) & (F.xxhash64("text") == F.col("_row"))
+    joined = without(docs, ["_id", "_row", "_spans"]).join(spans, same, "left").drop("_id", "_row")
 
     def compute():
         def columns(batch):

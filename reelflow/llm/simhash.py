@@ -148,23 +148,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     links like any other. Repeated rows each get their row; a NULL doc_id never names a component
     unless all its members are NULL.
     """
+    return _grouped(docs, shingle_words, max_bits).drop("row")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The rows of ``near_duplicates`` with ``row``, a digest of the text that tells rows with the same doc_id apart."""
     shared_dir(docs.sparkSession)
-    own = fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text").checkpoint()
+    own = fingerprints(docs.select("doc_id", "text", F.xxhash64("text").alias("row")), shingle_words).drop("text").checkpoint()
     least = own.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     component = connected_components(near_fingerprints(own, max_bits)).select(F.col("node").alias("fingerprint"), "component")
     members = least.join(component, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")).checkpoint()
     names = members.groupBy("component").agg(F.min("least").alias("component_id"))
-    return own.join(members.join(names, "component").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return own.join(members.join(names, "component").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "row", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` less the near copies: of each component the document with the least doc_id stays.
 
-    Rows that share a doc_id stay or go together; rows without a doc_id stay.
+    Rows that share a doc_id are each judged on their own text; rows without a doc_id stay.
     """
-    found = near_duplicates(docs, shingle_words, max_bits)
-    gone = found.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    found = _grouped(docs, shingle_words, max_bits)
+    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).distinct()
+    return docs.join(gone, (docs["doc_id"] == gone["_id"]) & (F.xxhash64(docs["text"]) == gone["_row"]), "left_anti")
 
 
 def near_duplicate_documents(spark, data_dir: str) -> DataFrame:

@@ -114,6 +114,16 @@ def test_passage_repeated_in_a_document_goes_everywhere(spark):
     assert cut == {1: own[0] + notice, 2: sum(own[1:], [])}
 
 
+def test_rows_that_share_an_id_are_judged_on_their_own_text(spark):
+    """Invented texts: two rows with one doc_id, of which one copies another document."""
+    passage, clean = words(70, 60), " ".join(words(71, 40))
+    rows = [(1, " ".join(words(72, 50) + passage)), (2, " ".join(words(73, 50) + passage)), (2, clean)]
+    cut = passages.cut_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.text.strip() for r in cut) == sorted([rows[0][1], " ".join(words(73, 50)), clean])
+    near = spark.createDataFrame([rows[0], (2, rows[0][1]), (2, clean)], "doc_id bigint, text string")
+    assert sorted(map(tuple, simhash.keep_one_per_group(near).collect())) == [rows[0], (2, clean)]
+
+
 def test_edited_passages_meet_beside_other_texts(spark):
     """Families of passages that differ in one word, among others with the same opening: every similar pair is found."""
 
