@@ -33,7 +33,8 @@ def line_keys(text: bytes) -> list[bytes]:
 class CuckooFilter:
     """Set of 16-byte keys that can delete, and that wrongly claims about one other key in 4,000.
 
-    Each key leaves a 16-bit fingerprint in one of two buckets of four slots; 0 is an empty slot.
+    Each key leaves a 16-bit fingerprint in one of two buckets of four slots; 0 is an empty slot. The
+    fingerprint is read from bytes that decide neither the bucket nor the shard.
     """
 
     def __init__(self, slots: np.ndarray):
@@ -48,7 +49,7 @@ class CuckooFilter:
 
     def _places(self, keys: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = np.frombuffer(b"".join(keys), dtype=np.uint64).reshape(-1, 2)
-        fingerprint = (words[:, 0] & np.uint64(0xFFFF)).astype(np.int64) | 1
+        fingerprint = (words[:, 0] >> np.uint64(48)).astype(np.int64) | 1
         first = (words[:, 1] & np.uint64(len(self.slots) - 1)).astype(np.int64)
         return fingerprint, first, self._other(first, fingerprint)
 
@@ -85,7 +86,10 @@ class CuckooFilter:
 
 
 def update_filters(filters: list[CuckooFilter], entering: list[bytes], leaving: list[bytes]) -> list[CuckooFilter]:
-    """Change a shard's filters in place; keys that find no room open a further filter."""
+    """Change a shard's filters in place; keys that find no room open a further filter.
+
+    Keys should leave a single filter only: of several, another one may hold an equal fingerprint.
+    """
     for key in leaving:
         any(f.delete(key) for f in filters)
     while entering := [k for k in entering if not any(f.insert(k) for f in filters[-1:])]:
@@ -139,6 +143,13 @@ class LineIndex:
         crossing = self.spark.read.parquet(f"{self.folder}/refs-{at}").where((F.col("refs") >= self.limit) != (F.col("was") >= self.limit))
         shard = F.conv(F.hex(F.substring("key", 1, 2)), 16, 10).cast("int") % self.shards
         crossing = crossing.select(shard.alias("shard"), "key", (F.col("refs") >= self.limit).alias("enters"))
+        filters = self.filters()
+        if sign < 0:
+            # Shards with several filters that keys leave are built anew from the counts.
+            several = filters.groupBy("shard").count().where("count > 1").join(crossing.where("not enters"), "shard", "left_semi").select("shard")
+            held = self.spark.read.parquet(f"{self.folder}/refs-{at}").where(F.col("refs") >= self.limit)
+            held = held.select(shard.alias("shard"), "key", F.lit(True).alias("enters")).join(several, "shard", "left_semi")
+            filters, crossing = filters.join(several, "shard", "left_anti"), crossing.join(several, "shard", "left_anti").union(held)
 
         def update(old: pa.Table, new: pa.Table) -> pa.Table:
             filters = [CuckooFilter(np.frombuffer(s, dtype=np.uint16).copy()) for s in old["slots"].to_pylist()]
@@ -150,7 +161,7 @@ class LineIndex:
             slots = [f.slots.tobytes() for f in filters]
             return pa.table({"shard": pa.array([shard] * len(slots), pa.int32()), "slots": pa.array(slots, pa.binary())})
 
-        new = self.filters().groupBy("shard").cogroup(crossing.groupBy("shard")).applyInArrow(update, "shard int, slots binary")
+        new = filters.groupBy("shard").cogroup(crossing.groupBy("shard")).applyInArrow(update, "shard int, slots binary")
         new.write.parquet(f"{self.folder}/filters-{at}")
         self.version = at
         return self

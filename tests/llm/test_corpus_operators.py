@@ -63,6 +63,15 @@ def test_cuckoo_filter_deletes_and_grows():
     assert np.any([f.contains(keys[:1000]) for f in held], axis=0).mean() < 0.05
 
 
+def test_lines_stay_known_when_others_leave(spark, tmp_path):
+    """A small insert, then a large one, so that shards have several filters when lines leave."""
+    rows = [(i, "\n".join(f"line {i} {n}" for n in range(size))) for i, size in enumerate((1000, 4000, 4000))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    index = lines.LineIndex(spark, str(tmp_path / "index"), limit=1).insert(docs.where("doc_id = 0")).insert(docs.where("doc_id > 0"))
+    index.delete(docs.where("doc_id = 1"))
+    assert {r.doc_id: r.n_dropped for r in index.drop_lines(docs).collect()} == {0: 1000, 1: 0, 2: 4000}
+
+
 def test_near_copies_match_all_pairs(docs):
     found = simhash.near_duplicates(docs).collect()
     prints = {r.doc_id: r.fingerprint & (2**64 - 1) for r in found}
