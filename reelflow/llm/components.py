@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
         links = _toward_least(_toward_least(links, False), True).checkpoint()
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
+
+
+def merge_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give linked positions the least label of their groups; every label is the position of a root."""
+    while True:
+        x, y = labels[a], labels[b]
+        apart = x != y
+        if not apart.any():
+            return
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(labels, np.maximum(x, y), np.minimum(x, y))
+        while (labels != (up := labels[labels])).any():
+            labels[:] = up
