@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelflow.functions.once import with_computed
 from reelflow.functions.text import blank_to_null, clean_label
 from reelflow.functions.times import event_time_reason, parse_event_time, utc_date
 from reelflow.schemas import EVENT_COLUMNS
@@ -49,13 +50,13 @@ def rounded_value(c):
 def canonical_events(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Type raw event rows into the canonical event shape all analytics read.
 
-    A pure projection: one output row per input row, no shuffle. Text columns
+    One output row per input row, no shuffle. Text columns
     turn empty text into NULL; ``event_type`` and ``device`` are trimmed and
     lower-cased; positions and values are rounded into their table types; a
     missing segment is derived from the rounded position. ``extra`` columns
     of the input are carried along unchanged.
     """
-    ts = parse_event_time("event_timestamp")
+    raw = with_computed(raw, {"event_time": parse_event_time("event_timestamp")})
     pos = rounded_position(F.col("position_sec"))
     segment = F.coalesce(
         F.col("segment_index"), F.floor(pos / SEGMENT_SECONDS).cast("int")
@@ -70,8 +71,8 @@ def canonical_events(raw: DataFrame, extra: list[str] | None = None) -> DataFram
         blank_to_null(F.col("genre")).alias("genre"),
         blank_to_null(F.col("session_id")).alias("session_id"),
         clean_label(F.col("event_type")).alias("event_type"),
-        ts.alias("event_time"),
-        utc_date(ts).alias("event_date"),
+        "event_time",
+        utc_date(F.col("event_time")).alias("event_date"),
         pos.alias("position_sec"),
         segment.alias("segment_index"),
         "duration_sec",

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelflow.functions.once import with_computed
 from reelflow.functions.text import clean_label
 from reelflow.functions.times import epoch_seconds_to_timestamp, parse_event_time
 from reelflow.operators.quality import reads_as_float, reads_as_integer
@@ -18,15 +19,27 @@ from reelflow.schemas import EVENT_COLUMNS, EVENT_TYPES
 
 # The next bare non-finite number token; text in quotes before it is passed over whole.
 NON_FINITE_TOKEN = r'\G((?:[^"NI\-]++|-(?!Infinity)|"(?:[^"\\]++|\\.)*+")*+)(-?Infinity|NaN)'
+# White space that may surround a JSON value.
+JSON_SPACE = " \t\r\n"
 # A number as JSON writes it.
 JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
+# Fields that either event version may carry.
+TOPIC_FIELDS = [
+    "event_ts", "event_timestamp", "event_id", "user_id", "movie_id", "session_id", "event_type", "position_sec", "duration_sec",
+]
 PARSED_COLUMNS = [
     "partition", "offset", "version", "event_id", "user_id", "movie_id", "session_id",
     "event_type", "event_time", "position_sec", "received_at",
 ]
 
 
+def quote_non_finite(text: Column) -> Column:
+    """JSON text with its bare NaN and Infinity tokens in quotes; other texts are passed on unread."""
+    suspect = text.contains("NaN") | text.contains("Infinity")
+    return F.when(suspect, F.regexp_replace(text, NON_FINITE_TOKEN, '$1"$2"')).otherwise(text)
+
+
 def _field(j: Column, name: str) -> Column:
     return F.variant_get(j, f"$.{name}", "string")
 
@@ -38,9 +51,9 @@ def parse_topic_records(records: DataFrame) -> DataFrame:
     (1 when an ``event_ts`` field is present, else 2) and ``reason`` (NULL for
     accepted records, 'empty_value' or 'not_json_object' otherwise).
     """
-    text = F.trim(F.col("value").cast("string"))
-    quoted = F.regexp_replace(text, NON_FINITE_TOKEN, '$1"$2"')
-    j = F.try_parse_json(quoted)
+    text = F.btrim(F.col("value").cast("string"), F.lit(JSON_SPACE))
+    records = with_computed(records, {"_text": text, "_json": F.try_parse_json(quote_non_finite(text))})
+    text, j = F.col("_text"), F.col("_json")
     is_object = F.startswith(text, F.lit("{")) & j.isNotNull()
     reason = (
         F.when(is_object, F.lit(None).cast("string"))
@@ -48,7 +61,7 @@ def parse_topic_records(records: DataFrame) -> DataFrame:
         .otherwise(F.lit("not_json_object"))
     )
     version = F.when(F.variant_get(j, "$.event_ts", "variant").isNotNull(), F.lit(1)).otherwise(F.lit(2))
-    return records.select("*", j.alias("_json"), version.alias("version"), reason.alias("reason"))
+    return records.withColumns({"version": version, "reason": reason}).drop("_text")
 
 
 def canonical_topic_events(parsed: DataFrame) -> DataFrame:
@@ -60,26 +73,27 @@ def canonical_topic_events(parsed: DataFrame) -> DataFrame:
     Besides the parsed columns, ``duration_sec`` is kept for enrichment and
     ``value_text`` for deduplication of v1 records.
     """
-    j = F.col("_json")
-    v1_time = epoch_seconds_to_timestamp(_field(j, "event_ts").try_cast("decimal(38,6)"))
+    texts = {f"_{name}": _field(F.col("_json"), name) for name in TOPIC_FIELDS}
+    fields = with_computed(parsed.filter(F.col("reason").isNull()), texts)
+    v1_time = epoch_seconds_to_timestamp(F.col("_event_ts").try_cast("decimal(38,6)"))
     v1_time = F.when(F.year(v1_time).between(1, 9999), v1_time)
-    v2_text = _field(j, "event_timestamp")
+    v2_text = F.col("_event_timestamp")
     exponent_time = epoch_seconds_to_timestamp(v2_text.try_cast("decimal(38,6)"))
     v2_time = F.when(v2_text.rlike(r"^[0-9.]+[eE][+]?[0-9]+$"), exponent_time).otherwise(parse_event_time(v2_text))
-    event_time = F.when(F.col("version") == 1, v1_time).otherwise(v2_time)
-    return parsed.filter(F.col("reason").isNull()).select(
+    fields = with_computed(fields, {"event_time": F.when(F.col("version") == 1, v1_time).otherwise(v2_time)})
+    return fields.select(
         "partition",
         "offset",
         "version",
-        F.when(F.col("version") == 2, _field(j, "event_id").try_cast("bigint")).alias("event_id"),
-        _field(j, "user_id").try_cast("bigint").alias("user_id"),
-        _field(j, "movie_id").try_cast("bigint").alias("movie_id"),
-        _field(j, "session_id").alias("session_id"),
-        clean_label(_field(j, "event_type")).alias("event_type"),
-        event_time.alias("event_time"),
-        _field(j, "position_sec").try_cast("double").alias("position_sec"),
+        F.when(F.col("version") == 2, F.col("_event_id").try_cast("bigint")).alias("event_id"),
+        F.col("_user_id").try_cast("bigint").alias("user_id"),
+        F.col("_movie_id").try_cast("bigint").alias("movie_id"),
+        F.col("_session_id").alias("session_id"),
+        clean_label(F.col("_event_type")).alias("event_type"),
+        "event_time",
+        F.col("_position_sec").try_cast("double").alias("position_sec"),
         F.col("timestamp").alias("received_at"),
-        _field(j, "duration_sec").try_cast("int").alias("duration_sec"),
+        F.when(F.col("version") == 2, F.col("_duration_sec").try_cast("int")).alias("duration_sec"),
         F.col("value").alias("value_bytes"),
     )
 

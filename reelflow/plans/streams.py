@@ -1,138 +1,118 @@
 """Stream results over the recorded topic and platform feeds.
 
-The recorded topic is replayed as the streaming jobs would see it, with one
-micro-batch per UTC minute of broker time and a 10-minute watermark. The
-results come from the exact batch replay in ``reelflow.operators.replay``,
-which gives what the session-window stream emits for those batches without
-running thousands of micro-batches one after another. The streaming jobs
-themselves live in ``reelflow.streaming``.
+The stored tables are read as streams by the jobs in ``reelflow.streaming``, which write their sessions to
+tables; these are returned. Records are judged by the watermark of the minute in which the broker made
+them available, so the sessions are those of a stream with one micro-batch a minute.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.operators import replay as rp
 from reelflow.operators.audit import in_windows
-from reelflow.operators.enrich import enrich_sessions
+from reelflow.operators.enrich import SESSIONS_TABLE_COLUMNS, enrich_sessions
+from reelflow.operators.lateness import DELAY_SEC, GAP_SEC, MICROS, late_records, recorded_watermarks, split_sessions
+from reelflow.operators.platforms import normalize_platforms
 from reelflow.plans import inputs
-from reelflow.plans.delivery import TOPIC_EVENTS_SQL, topic_events
-from reelflow.plans.platforms import normalized
+from reelflow.plans.delivery import TOPIC_EVENTS_SQL
+from reelflow.session import new_run_dir
+from reelflow.sinks.tables import replace_table
 from reelflow.sources.tables import read_table
+from reelflow.streaming.backlog import sessions_of_backlog
+from reelflow.streaming.sessionizer import dedupe_key, topic_events
+from reelflow.streaming.sources import stored_stream
 
-GAP_SEC = 1800
-DELAY_SEC = 600
-BATCH = "_batch"
-ARRIVAL_ORDER = ["received_at", "partition", "offset"]
-SESSION_OUTPUT = ["user_id", "movie_id", "start_ts", "end_ts", "event_count", "completed",
-                  "max_position_sec"]
+SESSION_OUTPUT = ["user_id", "movie_id", "start_ts", "end_ts", "event_count", "completed", "max_position_sec"]
 
 
-def minute_batches(df: DataFrame, time_col: str = "received_at") -> DataFrame:
-    """Tag rows with their micro-batch: the UTC minute of broker time."""
-    return df.withColumn(BATCH, F.date_trunc("minute", time_col))
+def recorded_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All timed events of the recorded topic."""
+    return topic_events(read_table(spark, data_dir, "topic_records"))
 
 
-def batched_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Timed topic events tagged with their minute batch, parsed once and kept for the replay's passes."""
-    parsed = minute_batches(topic_events(spark, data_dir).filter(F.col("event_time").isNotNull()))
-    return parsed.persist(StorageLevel.MEMORY_AND_DISK)
+def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same events as a stream."""
+    return topic_events(stored_stream(spark, data_dir, "topic_records"))
 
 
-def stream_sessions(spark: SparkSession, data_dir: str, events: DataFrame | None = None) -> DataFrame:
-    records = batched_topic(spark, data_dir) if events is None else events
-    return rp.replay_sessions(records, ["user_id", "movie_id"], GAP_SEC, DELAY_SEC, BATCH, ARRIVAL_ORDER)
+def stored_marks(events: DataFrame, out_root: str) -> DataFrame:
+    return replace_table(recorded_watermarks(events), f"{out_root}/watermarks")
+
+
+def topic_sessions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The table of sessions that the stream builds from the recorded topic."""
+    run = new_run_dir(spark, "topic_sessions")
+    return sessions_of_backlog(event_stream(spark, data_dir), stored_marks(recorded_events(spark, data_dir), run), run, **options)
 
 
 def stream_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions per user and movie the streaming sessionizer appends over the recorded topic."""
-    return stream_sessions(spark, data_dir).select(*SESSION_OUTPUT)
+    """Sessions per user and movie that the streaming sessionizer writes over the recorded topic."""
+    return topic_sessions(spark, data_dir).select(*SESSION_OUTPUT)
 
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records the watermark drops from session building, with the watermark they missed."""
-    late = rp.late_records(batched_topic(spark, data_dir), GAP_SEC, DELAY_SEC, BATCH)
-    return late.select("partition", "offset", "user_id", "movie_id", "event_time", "watermark")
+    events = recorded_events(spark, data_dir)
+    return late_records(events, recorded_watermarks(events)).select("partition", "offset", "user_id", "movie_id", "event_time", "watermark")
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-user sessions the per-user state stream emits over the recorded topic."""
-    return rp.replay_sessions(
-        batched_topic(spark, data_dir), ["user_id"], GAP_SEC, DELAY_SEC, BATCH, ARRIVAL_ORDER,
-        count_movies=True,
-    ).select("user_id", "start_ts", "end_ts", "event_count", "completed", "max_position_sec", "movie_count")
-
-
-def deduplicated(records: DataFrame, marks: DataFrame) -> DataFrame:
-    """Drop repeats of a record seen earlier in arrival order, and rows behind their batch's watermark.
-
-    A record's identity is its event id (v2) or its value bytes (v1). The
-    first copy is found by an aggregate per identity, so a heavily repeated
-    record is never gathered in one place.
-    """
-    identity = F.coalesce(F.concat(F.lit("id:"), F.col("event_id").cast("string")),
-                          F.concat(F.lit("v1:"), F.hex("value_bytes")))
-    tagged = records.withColumn("_identity", identity).withColumn("_arrival", F.struct(*ARRIVAL_ORDER))
-    firsts = tagged.groupBy("_identity").agg(F.min("_arrival").alias("_first"))
-    unique = tagged.join(firsts, "_identity").filter(F.col("_arrival") == F.col("_first"))
-    with_wm = unique.join(marks.select(BATCH, "_wm"), BATCH)
-    behind = F.col("_wm").isNotNull() & (F.unix_micros("event_time") < F.col("_wm"))
-    return with_wm.filter(~behind).drop("_identity", "_arrival", "_first", "_wm")
+    """Sessions per user, across movies, that the stream writes over the recorded topic."""
+    return topic_sessions(spark, data_dir, keys=["user_id"]).select(
+        "user_id", "start_ts", "end_ts", "event_count", "completed", "max_position_sec", "movie_count")
+
+
+def first_copies(events: DataFrame) -> DataFrame:
+    """(identity, first) of records that arrived more than once: where the first copy stands."""
+    arrival = F.struct("received_at", "partition", "offset")
+    return events.groupBy(dedupe_key().alias("identity")).agg(F.min(arrival).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
 
 
 def stream_dedup_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions of the sessionizer with opt-in removal of repeated records within the watermark."""
-    records = batched_topic(spark, data_dir)
-    marks = rp.batch_watermarks(records, BATCH, DELAY_SEC)
-    return rp.replay_sessions(
-        deduplicated(records, marks), ["user_id", "movie_id"], GAP_SEC, DELAY_SEC, BATCH, ARRIVAL_ORDER,
-        marks=marks,
-    ).select(*SESSION_OUTPUT)
+    """Sessions of the sessionizer when repeated records, and records behind the watermark, are left out."""
+    run = new_run_dir(spark, "topic_sessions")
+    recorded = recorded_events(spark, data_dir)
+    copies = replace_table(first_copies(recorded), f"{run}/first_copies")
+    events = event_stream(spark, data_dir).join(copies, dedupe_key() == copies["identity"], "left")
+    events = events.where("first is null or first = struct(received_at, partition, offset)").drop("identity", "first")
+    return sessions_of_backlog(events, stored_marks(recorded, run), run, drop_behind=True).select(*SESSION_OUTPUT)
 
 
 def stream_enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream sessions as rows of the sessions table, enriched with the static catalogue."""
-    sessions = stream_sessions(spark, data_dir)
-    stamp = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    return enrich_sessions(sessions, inputs.movies(spark, data_dir), inputs.runtimes(spark, data_dir), stamp)
+    """The sessions table as the stream writes it: enriched with the static catalogue."""
+    movies, runtimes = inputs.movies(spark, data_dir), inputs.runtimes(spark, data_dir)
+
+    def rows_of(sessions: DataFrame) -> DataFrame:
+        return enrich_sessions(sessions, movies, runtimes, dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
+
+    return topic_sessions(spark, data_dir, rows_of=rows_of).select(*SESSIONS_TABLE_COLUMNS)
 
 
 def stream_platform_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Platform feed sessions of one stream, each platform with its own idle gap."""
-    events = minute_batches(normalized(spark, data_dir).events.join(
-        read_table(spark, data_dir, "platform_events").select("ingest_id", "received_at"), "ingest_id"
-    ))
-    marks = rp.batch_watermarks(events, BATCH, DELAY_SEC)
-    gaps = sorted(r[0] for r in read_table(spark, data_dir, "platform_specs").select("idle_gap_sec").distinct().collect())
-    parts = [
-        rp.replay_sessions(
-            events.filter(F.col("idle_gap_sec") == gap), ["platform", "user_id", "movie_id"], gap,
-            DELAY_SEC, BATCH, ["received_at", "ingest_id"], with_position=False, marks=marks,
-        )
-        for gap in gaps
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("platform", "user_id", "movie_id", "start_ts", "end_ts", "event_count", "completed")
+    """Sessions of all platform feeds from one stream, each platform with its own idle gap."""
+    run, specs = new_run_dir(spark, "platform_sessions"), read_table(spark, data_dir, "platform_specs")
+    events = lambda feed: normalize_platforms(feed, specs, extra=["received_at"]).events
+    marks = stored_marks(events(read_table(spark, data_dir, "platform_events")), run)
+    longest = specs.agg(F.max("idle_gap_sec")).first()[0] or GAP_SEC
+    found = sessions_of_backlog(
+        events(stored_stream(spark, data_dir, "platform_events")), marks, run, ["platform", "user_id", "movie_id"], longest_gap_sec=longest)
+    return found.select("platform", "user_id", "movie_id", "start_ts", "end_ts", "event_count", "completed")
 
 
 def late_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per failure experiment: sessions that late events split in the stream, and how late those came."""
-    records = batched_topic(spark, data_dir)
-    marks = rp.batch_watermarks(records, BATCH, DELAY_SEC)
-    whole = rp.split_sessions(records, stream_sessions(spark, data_dir, records), marks, GAP_SEC, DELAY_SEC, BATCH)
+    events = recorded_events(spark, data_dir)
+    whole = split_sessions(events, topic_sessions(spark, data_dir), recorded_watermarks(events))
     experiments = read_table(spark, data_dir, "experiments")
     split = F.col("pieces") > 1
     counts = in_windows(whole, experiments, "start_ts").groupBy("experiment_id").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(split).alias("split_sessions"),
         F.sum(F.when(split, F.col("pieces"))).alias("stream_pieces"),
-        (F.max(F.when(split, F.col("late_us"))) / rp.MICROS).alias("max_late_sec"),
+        (F.max(F.when(split, F.col("late_us"))) / MICROS).alias("max_late_sec"),
     )
     return experiments.select("experiment_id", "scenario").join(counts, "experiment_id", "left").fillna(
         0, ["sessions", "split_sessions", "stream_pieces"])

@@ -8,15 +8,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Event times are instants in UTC; dates and hours of day are UTC dates and hours.
-UTC_SETTINGS = {
+# Event times are instants in UTC; dates and hours of day are UTC dates and hours. JSON objects of
+# clients may repeat a key, which does not make them unreadable.
+SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC, which every date and hour bucket assumes."""
-    for key, value in UTC_SETTINGS.items():
+def use_settings(spark: SparkSession) -> SparkSession:
+    """Set what every reader of the tables assumes of the session."""
+    for key, value in SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark

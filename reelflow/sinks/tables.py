@@ -3,7 +3,7 @@
 Layout under the table root::
 
     <part_col>=<value>/run=<run_id>/part-*.parquet   data written by one run
-    _commits/<seq>.json                               the run holding each partition's live rows
+    _commits/<seq>.json                               the table's state after one write
 
 A run appends its rows under its own ``run`` folder, validates them, and only
 then publishes the next commit: the whole map of live partitions, under a
@@ -23,6 +23,7 @@ from collections.abc import Callable
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -84,40 +85,55 @@ class CommittedTable:
         return f"{self.root}/{self.part_col}={value}/run={run}"
 
     # -- commits -----------------------------------------------------------
-    def _latest(self) -> tuple[int, dict[str, str]]:
-        """Number of the latest commit (0 before the first) and its live partitions."""
+    def _latest(self) -> tuple[int, dict]:
+        """Number and content of the latest commit (0 before the first)."""
         folder = f"{self.root}/_commits"
         last = max((n for n in _names(self.spark, folder) if n[:12].isdigit()), default=None)
-        return (0, {}) if last is None else (int(last[:12]), json.loads(_read_text(self.spark, f"{folder}/{last}")))
+        if last is None:
+            return 0, {"partitions": {}, "schema": None, "streams": {}}
+        return int(last[:12]), json.loads(_read_text(self.spark, f"{folder}/{last}"))
 
     def live_runs(self) -> dict[str, str]:
         """Partition value (as text) to the run holding its live rows."""
-        return self._latest()[1]
+        return self._latest()[1]["partitions"]
 
-    def _commit(self, run: str, written: list[str], replaced: list[str] | None, base: dict[str, str] | None) -> None:
+    def applied(self, batch: tuple[str, int]) -> bool:
+        """Whether the table already holds this micro-batch, given as (stream, batch id)."""
+        return self._latest()[1]["streams"].get(batch[0], -1) >= batch[1]
+
+    def _commit(self, run: str, written: list[str], schema: StructType, replaced: list[str] | None,
+                base: dict[str, str] | None, batch: tuple[str, int] | None) -> None:
         changed = {*written, *(replaced or [])}
         while True:
-            seq, live = self._latest()
+            seq, state = self._latest()
+            live, streams = state["partitions"], state["streams"]
+            if batch is not None and streams.get(batch[0], -1) >= batch[1]:
+                return
             if base is not None and any(live.get(v) != base.get(v) for v in changed):
                 raise ConcurrentChange(f"another writer has changed {self.root} meanwhile")
             kept = {} if replaced is None else {v: r for v, r in live.items() if v not in changed}
-            record = json.dumps(kept | dict.fromkeys(written, run), sort_keys=True)
-            if _publish(self.spark, f"{self.root}/_commits/{seq + 1:012d}.json", record):
+            record = {
+                "partitions": kept | dict.fromkeys(written, run), "schema": schema.jsonValue(),
+                "streams": streams | ({batch[0]: batch[1]} if batch else {}),
+            }
+            if _publish(self.spark, f"{self.root}/_commits/{seq + 1:012d}.json", json.dumps(record, sort_keys=True)):
                 return
 
     def read(self, schema: str | None = None, values: Callable[[str], bool] | None = None,
              live: dict[str, str] | None = None) -> DataFrame | None:
         """The live rows of the table, optionally of the partitions ``values`` accepts.
 
-        Only the selected partitions' folders are listed and read. None when
-        no committed partition is selected. ``live`` reads the state that an
-        earlier ``live_runs`` returned.
+        Only the selected partitions' folders are listed and read; without any, the result is empty.
+        None when nothing was ever committed. ``live`` reads the state that an earlier ``live_runs``
+        returned.
         """
-        live = self.live_runs() if live is None else live
+        state = self._latest()[1]
+        live = state["partitions"] if live is None else live
         if values is not None:
             live = {v: r for v, r in live.items() if values(v)}
         if not live:
-            return None
+            stored = state["schema"]
+            return None if stored is None else self.spark.createDataFrame([], StructType.fromJson(stored))
         paths = [self._folder(value, run) for value, run in sorted(live.items())]
         reader = self.spark.read.option("basePath", self.root)
         if schema:
@@ -131,6 +147,7 @@ class CommittedTable:
         replaced: list[str] | None = None,
         validate: Callable[[DataFrame], None] | None = None,
         base: dict[str, str] | None = None,
+        batch: tuple[str, int] | None = None,
     ) -> str:
         """Append ``df`` as a new run, validate it, then commit it.
 
@@ -138,7 +155,9 @@ class CommittedTable:
         supersedes even when it writes none there; None replaces the whole
         table. A write computed from the table's own rows passes the ``base``
         (``live_runs``) it read, and raises ``ConcurrentChange`` if one of its
-        partitions has been replaced since. Returns the run id.
+        partitions has been replaced since. ``batch`` (stream, batch id) is
+        noted in the commit; one that the table already holds changes nothing.
+        Returns the run id.
         """
         run = uuid.uuid4().hex[:16]
         parts = ["run"] if self.part_col is None else [self.part_col, "run"]
@@ -160,7 +179,7 @@ class CommittedTable:
                     str(r[0])
                     for r in written_rows.select(F.col(self.part_col).cast("string")).distinct().collect()
                 ]
-        self._commit(run, written, replaced, base)
+        self._commit(run, written, df.schema, replaced, base, batch)
         return run
 
 
@@ -191,8 +210,7 @@ def replace_table(df: DataFrame, root: str, validate: Callable[[DataFrame], None
     """Replace the whole table at ``root`` with ``df`` and return its rows as stored."""
     table = CommittedTable(df.sparkSession, root)
     table.write(df, validate=validate)
-    stored = table.read()
-    return df.limit(0) if stored is None else stored
+    return table.read()
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelflow.session import use_utc
+from reelflow.session import use_settings
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the stored table ``name`` from ``data_dir``."""
-    use_utc(spark)
+    use_settings(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

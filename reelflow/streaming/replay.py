@@ -1,11 +1,10 @@
-"""Paced replay of a stored topic, and a sessionizer run that survives a restart."""
+"""Paced replay of a stored topic."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelflow.streaming.sessionizer import start_sessionizer
 from reelflow.streaming.sources import file_topic
 
 
@@ -28,31 +27,3 @@ def paced_replay(spark: SparkSession, topic_path: str, out_dir: str, files_per_t
     query.awaitTermination()
     counts = spark.read.parquet(f"{out_dir}/counts")
     return counts.select("batch_id", F.col("records").cast("bigint"))
-
-
-def interrupted_sessionizer(
-    spark: SparkSession, topic_path: str, out_dir: str, stop_after_batches: int, files_per_trigger: int = 1
-) -> DataFrame:
-    """Run the sessionizer, stop it after some micro-batches, resume it from its checkpoint.
-
-    The second run picks up offsets and open session state from the checkpoint
-    folder; batches written before the stop and replayed after it land in the
-    same staging folder under their batch id, so nothing is lost or repeated.
-    Returns the staged sessions.
-    """
-    checkpoint, staging = f"{out_dir}/checkpoint", f"{out_dir}/staging"
-    first = start_sessionizer(
-        spark, file_topic(spark, topic_path, files_per_trigger), checkpoint, staging,
-        f"{out_dir}/sessions", trigger="0 seconds",
-    )
-    while first.isActive and (first.lastProgress is None or first.lastProgress["batchId"] < stop_after_batches - 1):
-        first.awaitTermination(0.2)
-    first.stop()
-    second = start_sessionizer(
-        spark, file_topic(spark, topic_path, files_per_trigger), checkpoint, staging,
-        f"{out_dir}/sessions", trigger=None,
-    )
-    second.awaitTermination()
-    return spark.read.option("basePath", staging).parquet(f"{staging}/batch_id=*/attempt=*").drop(
-        "batch_id", "attempt"
-    )

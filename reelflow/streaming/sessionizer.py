@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelflow.operators.enrich import enrich_sessions
 from reelflow.operators.messages import canonical_topic_events, parse_topic_records
@@ -61,30 +61,29 @@ def session_stream(records: DataFrame, gap: str = GAP, delay: str = DELAY, dedup
     ).drop("session_window")
 
 
-def _batch_writer(spark: SparkSession, staging_root: str, sessions_root: str,
-                  movies: DataFrame | None, runtimes: DataFrame | None):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+def staged(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """Append a micro-batch to the staging folder under its batch id, once, and return its rows from there."""
+    spark = batch.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    pattern = hadoop.Path(f"{root}/batch_id={batch_id}/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    if found:
+        return spark.read.parquet(found[0].getPath().getParent().toString())
+    attempt = f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+    batch.write.mode("errorifexists").parquet(attempt)
+    return spark.read.parquet(attempt)
 
-    def committed_attempt(batch_dir: str) -> str | None:
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{batch_dir}/attempt=*/_SUCCESS")
-        found = pattern.getFileSystem(conf).globStatus(pattern)
-        return str(found[0].getPath().getParent().toString()) if found else None
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch_dir = f"{staging_root}/batch_id={batch_id}"
-        staged = committed_attempt(batch_dir)
-        if staged is None:
-            staged = f"{batch_dir}/attempt={uuid.uuid4().hex[:12]}"
-            batch.write.mode("errorifexists").parquet(staged)
-        rows = spark.read.parquet(staged)
-        if movies is not None and runtimes is not None:
-            stamp = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-            upsert_sessions(spark, sessions_root, enrich_sessions(rows, movies, runtimes, stamp))
-
-    return write
+def start_with(spark: SparkSession, writer: DataStreamWriter, settings: dict[str, str]) -> StreamingQuery:
+    """Start a query under session settings of its own, which it keeps; the session's are restored."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def start_sessionizer(
@@ -104,23 +103,18 @@ def start_sessionizer(
     the sessions table on (user_id, movie_id, start_ts); the staging folder
     always receives each non-empty micro-batch under its batch id.
     """
-    settings = {} if dedupe else LATE_ROWS_BY_CURRENT_WATERMARK
-    before = {key: spark.conf.get(key, None) for key in settings}
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        rows = staged(batch, batch_id, staging_root)
+        if movies is not None and runtimes is not None:
+            stamp = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+            upsert_sessions(spark, sessions_root, enrich_sessions(rows, movies, runtimes, stamp), batch=(checkpoint_dir, batch_id))
+
     sessions = session_stream(records, dedupe=dedupe)
-    writer = (
-        sessions.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_batch_writer(spark, staging_root, sessions_root, movies, runtimes))
-    )
+    writer = sessions.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    # A query keeps the settings that it starts with.
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        return writer.start()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    return start_with(spark, writer, {} if dedupe else LATE_ROWS_BY_CURRENT_WATERMARK)
 
 
 def rows_dropped_by_watermark(query: StreamingQuery) -> int:

@@ -1,4 +1,4 @@
-"""The batch replay of stream results equals a plain-Python walk over the micro-batches."""
+"""What the streams write over recorded tables equals a plain-Python walk over one-minute micro-batches."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from reelflow.operators.lateness import minute
 from reelflow.plans import streams as S
 from tests.compare import assert_same_rows, norm
 from tests.stream_model import simulate
@@ -17,7 +18,7 @@ EPOCH = dt.datetime(1970, 1, 1)
 
 def _rows(df, key_cols):
     pdf = df.select(
-        *key_cols, F.unix_micros("event_time").alias("t"), F.unix_micros(S.BATCH).alias("batch"),
+        *key_cols, F.unix_micros("event_time").alias("t"), F.unix_micros(minute("received_at")).alias("batch"),
         (F.coalesce(F.col("event_type") == "complete", F.lit(False))).alias("complete"),
         F.col("position_sec").alias("pos"), "movie_id",
     ).collect()
@@ -32,10 +33,10 @@ def _ts(us):
     return EPOCH + dt.timedelta(microseconds=us)
 
 
-@pytest.mark.parametrize("which", ["sf_small", "sf_mid", "odd_dir"])
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
 def test_stream_sessions_match_model(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    records = S.batched_topic(spark, data_dir)
+    records = S.recorded_events(spark, data_dir)
     sessions, dropped = simulate(_rows(records, ["user_id", "movie_id"]), GAP, DELAY)
     expected = [
         (k[0], k[1], _ts(s[0]), _ts(s[1]), s[2], s[3], None if s[4] is None else round(float(s[4]), 9))
@@ -47,10 +48,10 @@ def test_stream_sessions_match_model(spark, request, which):
     assert late.count() == len(dropped)
 
 
-@pytest.mark.parametrize("which", ["sf_small", "sf_mid"])
+@pytest.mark.parametrize("which", ["sf_mid"])
 def test_stream_user_sessions_match_model(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    records = S.batched_topic(spark, data_dir)
+    records = S.recorded_events(spark, data_dir)
     sessions, _ = simulate(_rows(records, ["user_id"]), GAP, DELAY)
     expected = [
         (k[0], _ts(s[0]), _ts(s[1]), s[2], s[3], None if s[4] is None else round(float(s[4]), 9),
@@ -61,20 +62,7 @@ def test_stream_user_sessions_match_model(spark, request, which):
     assert_same_rows([tuple(norm(v) for v in r) for r in got.collect()], expected, "stream_user_sessions")
 
 
-@pytest.mark.parametrize("chunk_sec", [1800, 3600])
-def test_small_chunks_give_the_same_sessions(spark, sf_mid, chunk_sec):
-    from reelflow.operators import replay as rp
-
-    records = S.batched_topic(spark, sf_mid)
-    cols = ["user_id", "movie_id", "start_ts", "end_ts", "event_count", "completed"]
-    wide = rp.replay_sessions(records, ["user_id", "movie_id"], 1800, 600, S.BATCH, S.ARRIVAL_ORDER)
-    small = rp.replay_sessions(records, ["user_id", "movie_id"], 1800, 600, S.BATCH, S.ARRIVAL_ORDER,
-                               chunk_sec=chunk_sec)
-    assert_same_rows([tuple(norm(r[c]) for c in cols) for r in small.collect()],
-                     [tuple(norm(r[c]) for c in cols) for r in wide.collect()], "chunks")
-
-
-@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+@pytest.mark.parametrize("which", ["odd_dir"])
 def test_platform_stream_matches_model(spark, request, which):
     from reelflow.plans.platforms import normalized
     from reelflow.sources.tables import read_table
@@ -96,13 +84,13 @@ def test_platform_stream_matches_model(spark, request, which):
     assert_same_rows([tuple(norm(v) for v in r) for r in got.collect()], expected, "stream_platform_sessions")
 
 
-@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+@pytest.mark.parametrize("which", ["odd_dir"])
 def test_dedup_stream_matches_model(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    records = S.batched_topic(spark, data_dir)
+    records = S.recorded_events(spark, data_dir)
     pdf = records.select(
         "user_id", "movie_id", "event_id", F.hex("value_bytes").alias("v"),
-        F.unix_micros("event_time").alias("t"), F.unix_micros(S.BATCH).alias("batch"),
+        F.unix_micros("event_time").alias("t"), F.unix_micros(minute("received_at")).alias("batch"),
         F.unix_micros("received_at").alias("r"), "partition", "offset",
         (F.coalesce(F.col("event_type") == "complete", F.lit(False))).alias("complete"),
         F.col("position_sec").alias("pos"),

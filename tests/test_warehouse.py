@@ -9,7 +9,7 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from reelflow.operators import replay as rp
+from reelflow.operators.lateness import recorded_watermarks, split_sessions
 from reelflow.plans.loads import SUMMARY_TABLES
 from reelflow.plans.warehouse import CATALOGUE_CSV, SUMMARY_CSV, rebuild_warehouse, stored_sessions, sync_metadata
 from reelflow.schemas import EVENT_COLUMNS
@@ -108,9 +108,8 @@ def test_sessions_split_by_late_events(spark):
     """A session closes before the event that bridges it to the next arrives; a NULL movie is a key like any other."""
     rows = [(1, None, 0, 0), (1, None, 3000, 2), (2, 5, 2600, 1), (1, None, 1500, 2), (2, 5, 2700, 3)]
     records = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, sec bigint, batch bigint").withColumn(
-        "event_time", F.timestamp_seconds(F.col("sec") + START))
+        "event_time", F.timestamp_seconds(F.col("sec") + START)).withColumn("received_at", F.timestamp_seconds(60 * F.col("batch")))
     pieces = spark.createDataFrame([(1, None, 0), (1, None, 1500), (2, 5, 2600)], "user_id bigint, movie_id bigint, sec bigint").withColumn(
         "start_ts", F.timestamp_seconds(F.col("sec") + START))
-    marks = rp.batch_watermarks(records, "batch", 600)
-    got = {r.user_id: (r.pieces, r.late_us) for r in rp.split_sessions(records, pieces, marks, 1800, 600, "batch").collect()}
+    got = {r.user_id: (r.pieces, r.late_us) for r in split_sessions(records.drop("batch"), pieces, recorded_watermarks(records)).collect()}
     assert got == {1: (2, 1_100_000_000), 2: (1, 300_000_000)}
