@@ -38,8 +38,9 @@ def sessions_of_backlog(
         upsert_sessions(spark, root, rows_of(sessions), key, require_unique(key, not_null=["start_ts"]), batch)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            store(staged(batch, batch_id, f"{out_root}/staging"), (checkpoint, batch_id))
+        closed = staged(batch, batch_id, f"{out_root}/staging")
+        if closed is not None:
+            store(closed, (checkpoint, batch_id))
 
     sessions = sessions_by_key(events, keys, marks, longest_gap_sec=longest_gap_sec, drop_behind=drop_behind)
     writer = sessions.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)

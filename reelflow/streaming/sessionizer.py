@@ -61,17 +61,28 @@ def session_stream(records: DataFrame, gap: str = GAP, delay: str = DELAY, dedup
     ).drop("session_window")
 
 
-def staged(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
-    """Append a micro-batch to the staging folder under its batch id, once, and return its rows from there."""
+def staged(batch: DataFrame, batch_id: int, root: str) -> DataFrame | None:
+    """Append a micro-batch to the staging folder under its batch id, once, and return its rows from there.
+
+    None if it has no rows. A batch that was staged before a failure is computed again all the same,
+    since that is what brings the stream's state up to date.
+    """
     spark = batch.sparkSession
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     pattern = hadoop.Path(f"{root}/batch_id={batch_id}/attempt=*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    if found:
-        return spark.read.parquet(found[0].getPath().getParent().toString())
-    attempt = f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
-    batch.write.mode("errorifexists").parquet(attempt)
-    return spark.read.parquet(attempt)
+    batch.persist()
+    try:
+        if batch.isEmpty():
+            return None
+        found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        if found:
+            batch.write.format("noop").mode("overwrite").save()
+            return spark.read.parquet(found[0].getPath().getParent().toString())
+        attempt = f"{root}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}"
+        batch.write.mode("errorifexists").parquet(attempt)
+        return spark.read.parquet(attempt)
+    finally:
+        batch.unpersist()
 
 
 def start_with(spark: SparkSession, writer: DataStreamWriter, settings: dict[str, str]) -> StreamingQuery:
@@ -104,10 +115,8 @@ def start_sessionizer(
     always receives each non-empty micro-batch under its batch id.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         rows = staged(batch, batch_id, staging_root)
-        if movies is not None and runtimes is not None:
+        if rows is not None and movies is not None and runtimes is not None:
             stamp = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
             upsert_sessions(spark, sessions_root, enrich_sessions(rows, movies, runtimes, stamp), batch=(checkpoint_dir, batch_id))
 
