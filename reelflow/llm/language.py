@@ -19,7 +19,6 @@ from reelflow.llm.arrow import add_columns, sum_arrays, utf8
 BUCKETS = 1 << 14
 UNDETERMINED = "und"
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def trigrams(text: bytes) -> np.ndarray:
@@ -30,7 +29,7 @@ def trigrams(text: bytes) -> np.ndarray:
 
 
 def has_letter(text: bytes) -> bool:
-    return bool(_ASCII_LETTER.search(text) or _LETTER.search(text.decode("utf-8", "replace")))
+    return bool(_ASCII_LETTER.search(text)) or any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
 def learn(labelled: DataFrame) -> tuple[list[str], np.ndarray]:

@@ -103,7 +103,7 @@ def pack(docs: DataFrame, tokenizer_path: str, size: int = 2048, end_id: int = 1
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), strict=True):
-                for row in packer.add(doc_id, bpe.encode(text.decode()).astype("<u4").tobytes() + end):
+                for row in packer.add(doc_id, bpe.encode(text.decode(), special=True).astype("<u4").tobytes() + end):
                     rows.append(row)
                     held += len(row[3])
                 if held > BATCH_BYTES:

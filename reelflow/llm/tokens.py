@@ -13,24 +13,26 @@ CUTS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s
 
 
 class ByteBpe:
-    """Encoder for a byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library.
-
-    Strings of special tokens count as ordinary text.
-    """
+    """Encoder for a byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
+            content = json.load(file)
+        vocabulary, special = content["model"]["vocab"], {t["content"]: t["id"] for t in content["added_tokens"]}
         # The file writes visible Latin-1 bytes as themselves and the rest as characters from 256 on.
         visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
         hidden = [b for b in range(256) if b not in visible]
         byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-        ranks = {bytes(byte_of[c] for c in piece): i for piece, i in vocabulary.items() if not piece.startswith("<|")}
-        self._bpe = tiktoken.Encoding("byte-bpe", pat_str=CUTS, mergeable_ranks=ranks, special_tokens={})
+        ranks = {bytes(byte_of[c] for c in piece): i for piece, i in vocabulary.items() if piece not in special}
+        self._bpe = tiktoken.Encoding("byte-bpe", pat_str=CUTS, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str, special: bool = False) -> np.ndarray:
+        """The text's ids as unsigned 32-bit integers.
 
-    def encode(self, text: str) -> np.ndarray:
-        """The text's ids as unsigned 32-bit integers."""
-        return self._bpe.encode_to_numpy(text)
+        With ``special``, strings that spell a special token become that token, as in ``tokenizers``;
+        else they are text like any other, so that a separator only stands where one was put.
+        """
+        return self._bpe.encode_to_numpy(text, allowed_special="all" if special else set(), disallowed_special=())
 
 
 @lru_cache(maxsize=1)

@@ -188,6 +188,18 @@ def test_packing_round_trip(docs, texts):
         assert [o for o, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_special_tokens_only_on_request():
+    from tokenizers import Tokenizer
+
+    from reelflow.llm.tokens import byte_bpe
+
+    path = f"{TOKENIZERS}/byte_bpe_50k.json"
+    tokenizer, bpe = Tokenizer.from_file(path), byte_bpe(path)
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "<|endoftext|><|endoftext", " <|endoftext|>\n"):
+        assert bpe.encode(text, special=True).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert 50256 not in bpe.encode(text).tolist()
+
+
 def test_pieces_equal_the_library_and_come_back(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
@@ -201,9 +213,9 @@ def test_pieces_equal_the_library_and_come_back(docs, texts):
 
 def test_languages(spark):
     made = [(i, " ".join(words(i, 40)) if i % 2 else " ".join(w.translate(str.maketrans("aeiou", "äöüßy")) for w in words(i, 40)), "ab"[i % 2]) for i in range(60)]
-    rows = spark.createDataFrame([*made, (90, None, "a"), (91, "12 !", None)], "doc_id bigint, text string, lang string")
+    rows = spark.createDataFrame([*made, (90, None, "a"), (91, "12 !", None), (92, "² ½ Ⅷ", None)], "doc_id bigint, text string, lang string")
     found = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(rows, rows.where("doc_id < 40")).collect()}
-    assert all(found[i][0] == "ab"[i % 2] for i in range(40, 60)) and found[90] == found[91] == ("und", 0.0)
+    assert all(found[i][0] == "ab"[i % 2] for i in range(40, 60)) and found[90] == found[91] == found[92] == ("und", 0.0)
     assert language.identify(rows, rows.limit(0)).where("lang_pred <> 'und'").count() == 0
 
 
