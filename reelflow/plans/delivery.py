@@ -15,6 +15,7 @@ from reelflow.session import new_run_dir
 from reelflow.sinks.tables import replace_table
 from reelflow.sinks.topic import publish_file_topic
 from reelflow.sources.tables import read_table
+from reelflow.streaming.sources import DEFAULT_TOPIC
 
 PARSED_OUTPUT = msg.PARSED_COLUMNS
 
@@ -178,11 +179,14 @@ def session_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_sessions(expected, actual)
 
 
-def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw event rows published as keyed JSON records to a fresh file topic, read back."""
-    topic = f"{new_run_dir(spark, 'topic')}/viewing-events"
-    publish_file_topic(spark, msg.encode_events(inputs.raw_events(spark, data_dir)), topic)
-    return spark.read.parquet(topic).select("key", "value", "partition")
+def publish_events(spark: SparkSession, data_dir: str, rate_per_sec: int = 0) -> DataFrame:
+    """Raw event rows published as keyed JSON records to a fresh file topic, read back.
+
+    A whole stored table is published without a limit unless ``rate_per_sec`` is given.
+    """
+    root = new_run_dir(spark, "topic")
+    publish_file_topic(spark, msg.encode_events(inputs.raw_events(spark, data_dir)), root, rate_per_sec=rate_per_sec)
+    return spark.read.parquet(f"{root}/{DEFAULT_TOPIC}").select("key", "value", "partition")
 
 
 def republish_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +195,7 @@ def republish_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lost = au.lost_events(inputs.raw_events(spark, data_dir), read_table(spark, data_dir, "experiments"), received)
     out = new_run_dir(spark, "republish")
     records = replace_table(msg.encode_events(lost), f"{out}/lost_events")
-    publish_file_topic(spark, records, f"{out}/viewing-events")
+    publish_file_topic(spark, records, out, rate_per_sec=0)
     return records.select("event_id", "key", "value")
 
 
