@@ -6,6 +6,7 @@ and writes what it set aside, with a reason, beside it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import catalogue as cat
 from reelflow.operators import quality as q
-from reelflow.operators.events import CANONICAL_COLUMNS, canonical_events
+from reelflow.operators.events import CANONICAL_COLUMNS, canonical_events, lookup_events
 from reelflow.plans.sql_statements import LOADED_MOVIES_SQL
 from reelflow.session import new_run_dir
 from reelflow.sinks.tables import CommittedTable, replace_table, require_unique
@@ -133,6 +134,16 @@ UNION ALL SELECT 'ratings_raw', (SELECT count(*) FROM ratings), (SELECT count(*)
 """
 
 
+def event_table(spark: SparkSession, out_root: str) -> CommittedTable:
+    """The stored events, by day and sorted by user and movie within it."""
+    return CommittedTable(spark, f"{out_root}/raw_viewing_events", "event_date", sort_by=["user_id", "movie_id"])
+
+
+def quarantine_table(spark: SparkSession, out_root: str) -> CommittedTable:
+    """The event rows that were not loaded, by the file that they came from."""
+    return CommittedTable(spark, f"{out_root}/quarantine", "src_file")
+
+
 def load_events(
     spark: SparkSession,
     raw: DataFrame,
@@ -165,12 +176,11 @@ def load_events(
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not skip_events:
-            events = CommittedTable(spark, f"{out_root}/raw_viewing_events", "event_date")
-            events.write(
+            event_table(spark, out_root).write(
                 typed.filter("accepted").select(*CANONICAL_COLUMNS),
                 validate=require_unique(["event_id"]),
             )
-            CommittedTable(spark, f"{out_root}/quarantine").write(
+            quarantine_table(spark, out_root).write(
                 typed.filter(~F.col("accepted")).select(*CANONICAL_COLUMNS, "chunk", "reasons")
             )
         loaded = F.col("accepted")
@@ -187,6 +197,50 @@ def load_events(
     )
 
 
+def add_event_parts(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
+    """Add the rows of newly arrived event parts to the stored event table, and return those added.
+
+    Rows are judged as ``load_events`` would judge them together with the stored files, which come
+    first: an event id that was read before, loaded or quarantined, makes a row a duplicate. Files that
+    were read before are left out. Only the days with new rows are rewritten, with their stored rows as
+    they are. The quarantine is written first, so a run that fails can be repeated. The table
+    ``part_report`` says what became of each new file's rows.
+    """
+    events, quarantine = event_table(spark, out_root), quarantine_table(spark, out_root)
+    base, stored, aside = events.live_runs(), events.read(), quarantine.read()
+    typed = canonical_events(q.event_reasons(raw, keep_input=True), extra=["reasons"]).withColumn("chunk", q.chunk_of(F.col("src_row")))
+    if stored is not None:
+        known = stored.select("event_id").where("event_id is not null")
+        old = aside if aside is None else aside.join(raw.select("src_file").distinct(), "src_file", "left_anti")
+        if old is not None:
+            known = known.unionByName(old.select("event_id").where("event_id is not null"))
+        # Spark filters the stored ids by those of the new rows before it shuffles them.
+        repeated = raw.select("event_id").distinct().join(known, "event_id", "left_semi").withColumn("_known", F.lit(True))
+        reasons = F.when(F.col("_known"), F.array_sort(F.array_union("reasons", F.array(F.lit("duplicate_event_id"))))).otherwise(F.col("reasons"))
+        typed = typed.join(stored.select("src_file").distinct(), "src_file", "left_anti")
+        typed = typed.join(repeated, "event_id", "left").withColumn("reasons", reasons).drop("_known")
+    judged = replace_table(typed.select(*CANONICAL_COLUMNS, "chunk", "reasons"), f"{out_root}/new_parts")
+    good, bad = judged.where(F.size("reasons") == 0), judged.where(F.size("reasons") > 0)
+    quarantine.write(bad, replaced=[])
+    days = [str(r[0]) for r in good.select("event_date").distinct().collect()]
+    added = good.select(*CANONICAL_COLUMNS)
+    if days:
+        current = events.read(values=set(days).__contains__, live=base)
+        merged = added if stored is None else added.unionByName(current.select(*CANONICAL_COLUMNS))
+        events.write(merged, replaced=days, validate=require_unique(["event_id"]), base=base)
+    report = judged.groupBy("src_file").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if(F.size("reasons") == 0).alias("rows_loaded"),
+        F.count_if(F.size("reasons") > 0).alias("rows_quarantined"))
+    replace_table(report, f"{out_root}/part_report")
+    return added
+
+
+def lookup_stored_events(spark: SparkSession, out_root: str, user_id: int, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """One user's loaded events with start <= event_time < end, from the days between them alone."""
+    days = event_table(spark, out_root).read(values=lambda day: str(start.date()) <= day <= str(end.date()))
+    return lookup_events(days, user_id, start, end)
+
+
 def event_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file report of a row-mode load of every raw event row."""
     raw = read_table(spark, data_dir, "viewing_events")

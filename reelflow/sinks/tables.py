@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -72,12 +72,17 @@ class ConcurrentChange(RuntimeError):
 
 
 class CommittedTable:
-    """A Parquet table of one partition column with commit-based replacement."""
+    """A Parquet table of one partition column with commit-based replacement.
 
-    def __init__(self, spark: SparkSession, root: str, part_col: str | None = None):
+    Rows are written sorted by ``sort_by`` within each partition, and files get a Bloom filter for its
+    first column, so that looking up one value opens few row groups.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, part_col: str | None = None, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.part_col = part_col
+        self.sort_by = list(sort_by)
 
     def _folder(self, value: str, run: str) -> str:
         if self.part_col is None:
@@ -165,7 +170,13 @@ class CommittedTable:
         # partition into few files and splits an oversized one, instead of every
         # task writing a small file into every partition.
         balanced = df.hint("rebalance") if self.part_col is None else df.hint("rebalance", self.part_col)
-        balanced.withColumn("run", F.lit(run)).write.mode("append").partitionBy(*parts).parquet(self.root)
+        rows = balanced.withColumn("run", F.lit(run))
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*parts, *self.sort_by)
+        writer = rows.write.mode("append").partitionBy(*parts)
+        if self.sort_by:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{self.sort_by[0]}", "true")
+        writer.parquet(self.root)
         pattern = self._folder("*", run)
         written: list[str] = []
         if _glob_exists(self.spark, pattern):

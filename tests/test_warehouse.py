@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelflow.operators.lateness import recorded_watermarks, split_sessions
 from reelflow.plans.loads import SUMMARY_TABLES
+from reelflow.plans.loads import quarantine_table
 from reelflow.plans.warehouse import CATALOGUE_CSV, SUMMARY_CSV, rebuild_warehouse, stored_sessions, sync_metadata
 from reelflow.schemas import EVENT_COLUMNS
 from reelflow.sinks.tables import CommittedTable, replace_table
@@ -62,7 +63,7 @@ def test_rebuild_from_csv_files(spark, folder, tmp_path):
                           "movie_segment_heatmap": 1, "user_movie_engagement_summary": 1, "sessions": 3}
         rows = _stored(spark, out)
         assert rows[:2] == wanted and rows[2][:5] == (2, 8, 0, 1, "0.500")
-    assert CommittedTable(spark, f"{out}/quarantine").read().count() == 1
+    assert quarantine_table(spark, out).read().count() == 1
     assert CommittedTable(spark, f"{out}/tags").read().first().tag == ""
     assert {r.title for r in CommittedTable(spark, f"{out}/movies").read().collect()} == {'A, "B"\nC', "Eight"}
 
