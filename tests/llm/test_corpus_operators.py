@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -208,7 +209,7 @@ def test_pieces_equal_the_library_and_come_back(docs, texts):
     for r in pieces.decode(pieces.encode(docs, path), path).collect():
         assert r.piece_ids == library.encode(texts[r.doc_id] or "") and r.decoded == (texts[r.doc_id] or "")
     for odd in ("a  b   c", " 漢字 😀\n\n x", "\t▁"):
-        assert pieces.transducer(path).encode(odd).tolist() == library.encode(odd)
+        assert pieces.transducer(path).encode(pa.array([odd])).to_pylist() == [library.encode(odd)]
 
 
 def test_languages(spark):
