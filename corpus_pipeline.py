@@ -6,8 +6,10 @@ Each stage is a function of (spark, docs, data_dir), where ``docs`` is what its
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelflow.llm.arrow import quoted
 from reelflow.llm.language import UNDETERMINED, identify
@@ -21,29 +23,40 @@ from reelflow.session import new_run_dir
 LEAST_SHARE = 0.4
 
 
-def _like(result: DataFrame, docs: DataFrame) -> DataFrame:
-    return result.select(*[quoted(c) for c in docs.columns])
+def _apply(operator: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """The documents that ``operator`` leaves, with the columns of ``docs``.
+
+    It sees ``doc_id``, ``text`` and ``lang``. All columns but the text travel in one struct, so
+    that none can clash with a column that the operator adds or works with.
+    """
+    others = F.struct(*[quoted(c) for c in docs.columns if c.lower() != "text"]).alias("carried")
+    result = operator(docs.select("doc_id", "text", "lang", others))
+    return result.select(*[F.col(c if c.lower() == "text" else f"carried.{quoted(c)}").alias(c) for c in docs.columns])
 
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a main language, learned from those that carry one; ``lang`` keeps its given value."""
-    judged = identify(docs, docs)
-    return _like(judged.where((judged["lang_pred"] != UNDETERMINED) & (judged["score"] >= LEAST_SHARE)), docs)
+
+    def with_main_language(given: DataFrame) -> DataFrame:
+        judged = identify(given, given)
+        return judged.where((judged["lang_pred"] != UNDETERMINED) & (judged["score"] >= LEAST_SHARE))
+
+    return _apply(with_main_language, docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them hold; one left without any word goes."""
-    return _like(drop_common_lines(docs).where(r"text rlike '[^\\x20\\x09-\\x0D]'"), docs)
+    return _apply(drop_common_lines, docs).where(r"text rlike '[^\\x20\\x09-\\x0D]'")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _like(keep_one_per_group(docs, shingle_words=4, max_bits=4), docs)
+    return _apply(lambda given: keep_one_per_group(given, shingle_words=4, max_bits=4), docs)
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in which each passage that several of them share stands in one only."""
-    return cut_repeated_passages(docs)
+    return _apply(cut_repeated_passages, docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
