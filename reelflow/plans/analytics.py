@@ -426,3 +426,20 @@ SELECT CAST(s.start_ts AS DATE) AS day, coalesce(d.device, '(unknown)') AS devic
        avg((epoch_us(s.end_ts) - epoch_us(s.start_ts)) / 1e6) AS mean_length_sec
 FROM s LEFT JOIN d ON d.session_id = s.session_id GROUP BY 1, 2
 """
+
+
+def movie_drop_off(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where viewers give up on each movie."""
+    return eng.movie_drop_off(inputs.events(spark, data_dir))
+
+
+MOVIE_DROP_OFF_SQL = f"""
+WITH v AS (SELECT movie_id, user_id, max(segment_index) AS segment_index, coalesce(bool_or(event_type = 'complete'), false) AS finished
+           FROM ({CANONICAL_EVENTS_SQL})
+           WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND segment_index IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT DISTINCT movie_id, segment_index FROM v)
+SELECT s.movie_id, s.segment_index, count(*) AS reached, count(*) FILTER (v.segment_index = s.segment_index) AS stopped,
+       count(*) FILTER (v.segment_index = s.segment_index AND NOT finished) AS gave_up,
+       count(*) FILTER (v.segment_index = s.segment_index AND NOT finished) / count(*) AS drop_rate
+FROM s JOIN v ON v.movie_id = s.movie_id AND v.segment_index >= s.segment_index GROUP BY 1, 2
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelflow.operators import audit as au
 from reelflow.operators import messages as msg
+from reelflow.operators.backlog import consumer_backlog as measure_backlog
 from reelflow.operators.sessions import session_diff as diff_sessions
 from reelflow.operators.sessions import gap_sessions, sessionize
 from reelflow.plans import inputs
@@ -231,3 +232,26 @@ SELECT user_id, movie_id, start_ts, end_ts, event_count,
        CAST(CASE WHEN an < en THEN en - an WHEN en > 0 THEN an - en ELSE an END AS BIGINT) AS copies
 FROM j WHERE an <> en
 """
+
+
+def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a consumer sized for the topic's mean load falls behind at peaks, per 10 minutes."""
+    return measure_backlog(read_table(spark, data_dir, "topic_records"))
+
+
+CONSUMER_BACKLOG_SQL = """
+WITH r AS (SELECT epoch_us("timestamp") AS moment, epoch_us("timestamp") // 600000000 AS bucket,
+                  row_number() OVER (ORDER BY "timestamp") AS place FROM topic_records),
+a AS (SELECT bucket, count(*) AS arrived FROM r GROUP BY 1),
+c AS (SELECT CAST(ceil(sum(arrived) / count(*)) AS BIGINT) AS capacity, min(bucket) AS first, max(bucket) + count(*) AS last FROM a),
+t AS (SELECT unnest(generate_series(first, last)) AS bucket, capacity FROM c),
+s AS (SELECT t.bucket, coalesce(arrived, 0) AS arrived, sum(coalesce(arrived, 0)) OVER w AS total,
+             sum(coalesce(arrived, 0) - capacity) OVER w AS balance
+      FROM t LEFT JOIN a ON a.bucket = t.bucket WINDOW w AS (ORDER BY t.bucket)),
+l AS (SELECT *, balance - least(0, min(balance) OVER (ORDER BY bucket)) AS backlog FROM s),
+p AS (SELECT *, lag(backlog, 1, 0) OVER (ORDER BY bucket) AS earlier FROM l)
+SELECT make_timestamptz(p.bucket * 600000000) AS bucket_start, arrived, CAST(arrived + earlier - backlog AS BIGINT) AS processed,
+       CAST(backlog AS BIGINT) AS backlog, ((p.bucket + 1) * 600000000 - moment) / 1e6 AS oldest_wait_sec
+FROM p LEFT JOIN r ON backlog > 0 AND r.place = total - backlog + 1
+WHERE arrived > 0 OR earlier > 0
+"""
