@@ -32,7 +32,7 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _names(spark: SparkSession, path: str) -> list[str]:
+def names_in(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     return [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
 
@@ -93,7 +93,7 @@ class CommittedTable:
     def _latest(self) -> tuple[int, dict]:
         """Number and content of the latest commit (0 before the first)."""
         folder = f"{self.root}/_commits"
-        last = max((n for n in _names(self.spark, folder) if n[:12].isdigit()), default=None)
+        last = max((n for n in names_in(self.spark, folder) if n[:12].isdigit()), default=None)
         if last is None:
             return 0, {"partitions": {}, "schema": None, "streams": {}}
         return int(last[:12]), json.loads(_read_text(self.spark, f"{folder}/{last}"))
