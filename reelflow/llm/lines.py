@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelflow.llm.arrow import add_columns, utf8, without
 from reelflow.session import new_run_dir
+from reelflow.sinks.tables import names_in
 
 # Filters are sent to the tasks only while they are smaller than this; beyond it the counts decide alone.
 FILTER_BYTES = 64 << 20
@@ -100,12 +101,21 @@ def update_filters(filters: list[CuckooFilter], entering: list[bytes], leaving:
 class LineIndex:
     """Reference counts and filters in a folder; each change adds a version and removes nothing.
 
+    An index opened on a folder that has versions goes on from the latest complete one, and must be
+    opened with the ``limit`` and ``shards`` that it was made with. What an interrupted change left is
+    passed over. One change at a time may run on a folder.
+
     A line held by at least ``limit`` documents is dropped. ``shards`` (at most 65,536) should grow
     with the corpus, since one task updates the filters of a shard.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit: int = 10, shards: int = 256):
-        self.spark, self.folder, self.limit, self.shards, self.version = spark, folder.rstrip("/"), limit, shards, 0
+        self.spark, self.folder, self.limit, self.shards = spark, folder.rstrip("/"), limit, shards
+        found = [name.split("-") for name in names_in(spark, self.folder)]
+        self.last = max((int(at) for _, at in found), default=0)
+        # The filters are written last.
+        complete = (int(at) for part, at in found if part == "filters" and "_SUCCESS" in names_in(spark, f"{self.folder}/filters-{at}"))
+        self.version = max(complete, default=0)
 
     def counts(self) -> DataFrame:
         """(key, refs): how many of the indexed documents hold each line."""
@@ -138,7 +148,7 @@ class LineIndex:
         if self.version:
             was, by = F.coalesce("refs", F.lit(0)), F.coalesce("delta", F.lit(0))
             refs = self.counts().join(delta, "key", "full").select("key", was.alias("was"), (was + by).alias("refs"))
-        at = self.version + 1
+        at = self.last = self.last + 1
         refs.write.parquet(f"{self.folder}/refs-{at}")
         crossing = self.spark.read.parquet(f"{self.folder}/refs-{at}").where((F.col("refs") >= self.limit) != (F.col("was") >= self.limit))
         shard = F.conv(F.hex(F.substring("key", 1, 2)), 16, 10).cast("int") % self.shards
