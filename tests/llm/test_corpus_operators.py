@@ -246,3 +246,18 @@ def test_documents_in_flat_token_files(spark, tmp_path):
     for block in (1, 3, 100):
         found = sorted((r.start, r.n_tokens, r.ended) for r in separators.count_tokens(files, 9, block_tokens=block).collect())
         assert found == [(0, 2, True), (3, 0, True), (4, 5, True), (10, 1, False)]
+
+
+def test_every_word_has_a_class_of_its_own_choosing(spark):
+    # Made-up words that all end alike; those of one kind always follow those of the other.
+    rng = random.Random(5)
+    first, second = ([f"{kind}{i}zzz" for i in range(600)] for kind in "ab")
+    text = lambda a, b: " ".join(w for pair in zip(a, b, strict=True) for w in pair)
+    texts = [text(rng.sample(first, 100), rng.sample(second, 100)) for _ in range(120)]
+    count = Counter(w for t in texts for w in t.split())
+    rare = lambda words: sorted(words, key=lambda w: count[w])[:100]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    ordered, mixed = text(rare(first), rare(second)), " ".join(rare(first) + rare(second))
+    held = spark.createDataFrame([(0, ordered), (1, mixed)], "doc_id bigint, text string")
+    scores = {r.doc_id: r.score for r in classes.score(held, docs).collect()}
+    assert scores[0] > scores[1] + 50
