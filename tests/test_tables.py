@@ -99,3 +99,24 @@ def test_topic_files_keep_their_order_beyond_a_thousand(tmp_path, spark):
         (tmp_path / name).touch()
     assert stamp_in_order(spark, str(tmp_path)) == 3
     assert sorted(names, key=lambda n: (tmp_path / n).stat().st_mtime) == [names[2], names[1], names[0]]
+
+
+def _counted(df):
+    """``df`` and a counter of how many of its rows were computed."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def run(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(run, df.schema), seen
+
+
+def test_session_updates_are_computed_once(spark, tmp_path):
+    schema = "session_id bigint, user_id bigint, movie_id bigint, start_ts timestamp"
+    updates = spark.createDataFrame([(i, i, 1, T0 + dt.timedelta(days=i % 3)) for i in range(30)], schema)
+    upsert_sessions(spark, str(tmp_path), updates)
+    counted, seen = _counted(updates)
+    upsert_sessions(spark, str(tmp_path), counted)
+    assert seen.value == 30 and read_sessions(spark, str(tmp_path)).count() == 30
