@@ -158,23 +158,23 @@ def load_events(
     row of a (file, chunk_rows) chunk holding a bad row, as a transactional
     loader would. Rows are checked once and kept persisted while both the
     event table (partitioned by event date) and the quarantine table (with
-    chunk and reasons) are written. Returns the per-file report; with
+    chunk and reasons) are written; in chunk mode the table ``chunk_verdicts``
+    says which chunks were accepted. Returns the per-file report; with
     ``skip_events`` nothing is written and the report says what would load.
     """
-    typed = canonical_events(q.event_reasons(raw, keep_input=True), extra=["reasons"]).withColumn(
-        "chunk", q.chunk_of(F.col("src_row"), chunk_rows)
-    )
-    if mode == "chunk":
-        verdicts = q.chunk_verdicts(typed.select("src_file", "src_row", "reasons"), chunk_rows).select(
-            "src_file", "chunk", "accepted"
-        )
-        typed = typed.join(verdicts, ["src_file", "chunk"])
-    elif mode == "row":
-        typed = typed.withColumn("accepted", F.size("reasons") == 0)
-    else:
+    if mode not in ("row", "chunk"):
         raise ValueError(f"unknown load mode {mode!r}")
-    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
+    checked = canonical_events(q.event_reasons(raw, keep_input=True), extra=["reasons"]).withColumn(
+        "chunk", q.chunk_of(F.col("src_row"), chunk_rows)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if mode == "chunk":
+            verdicts = q.chunk_verdicts(checked, chunk_rows)
+            if not skip_events:
+                verdicts = replace_table(verdicts, f"{out_root}/chunk_verdicts")
+            typed = checked.join(verdicts.select("src_file", "chunk", "accepted"), ["src_file", "chunk"])
+        else:
+            typed = checked.withColumn("accepted", F.size("reasons") == 0)
         if not skip_events:
             event_table(spark, out_root).write(
                 typed.filter("accepted").select(*CANONICAL_COLUMNS),
@@ -190,7 +190,7 @@ def load_events(
             F.count_if(~loaded).alias("rows_quarantined"),
         ).collect()
     finally:
-        typed.unpersist()
+        checked.unpersist()
     return spark.createDataFrame(
         [tuple(r) for r in report],
         "src_file string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint",
@@ -252,7 +252,7 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "viewing_events")
     out = new_run_dir(spark, "chunk_load")
     load_events(spark, raw, out, mode="chunk")
-    return q.chunk_verdicts(q.event_reasons(raw))
+    return CommittedTable(spark, f"{out}/chunk_verdicts").read()
 
 
 # Column types, NOT NULL columns and keys of the precomputed summary tables.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelflow.operators.quality import volume_anomalies
 from reelflow.plans.delivery import parse_topic
-from reelflow.plans.loads import load_catalogue
+from reelflow.plans.loads import load_catalogue, load_events
 from reelflow.sinks.sessions import read_sessions, upsert_sessions
 from reelflow.sinks.tables import CommittedTable, ConcurrentChange, _publish, _read_text, require_unique
 from reelflow.sinks.topic import stamp_in_order
@@ -120,3 +120,13 @@ def test_session_updates_are_computed_once(spark, tmp_path):
     counted, seen = _counted(updates)
     upsert_sessions(spark, str(tmp_path), counted)
     assert seen.value == 30 and read_sessions(spark, str(tmp_path)).count() == 30
+
+
+def test_a_chunk_load_checks_its_rows_once(spark, sf_small, tmp_path):
+    raw, seen = _counted(read_table(spark, sf_small, "viewing_events"))
+    load_events(spark, raw, str(tmp_path), mode="chunk")
+    # Once for the rows and once for the first place of each event id.
+    checked = seen.value
+    assert 0 < checked <= 2 * raw.count()
+    verdicts = CommittedTable(spark, f"{tmp_path}/chunk_verdicts").read()
+    assert verdicts.agg(F.sum("rows")).first()[0] == read_table(spark, sf_small, "viewing_events").count()
