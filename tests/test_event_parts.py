@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelflow.plans.loads import add_event_parts, event_table, load_events, lookup_stored_events, quarantine_table
+from reelflow.schemas import EVENT_COLUMNS
+from reelflow.sources.csv_parts import check_headers
 from reelflow.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -36,3 +41,13 @@ def test_stored_lookup_reads_few_days(spark, sf_small, tmp_path):
     assert_same_rows(rows_of_spark(found), rows_of_spark(loaded, found.columns), "lookup")
     assert found.count() > 0 and {f.split("event_date=")[1][:10] for f in found.inputFiles()} <= {"2024-04-01", "2024-04-02", "2024-04-03"}
     assert "EqualTo(user_id,42)" in found._jdf.queryExecution().toString()
+
+
+def test_header_check_reads_the_first_line_alone(spark, tmp_path):
+    # Made up for the test: a compressed file that breaks off, so it cannot be read to its end.
+    whole = gzip.compress(",".join(EVENT_COLUMNS).encode() + b"\n" + os.urandom(1 << 20))
+    (tmp_path / "viewing_events_part0.csv.gz").write_bytes(whole[:-1000])
+    check_headers(spark, [str(tmp_path / "viewing_events_part0.csv.gz")])
+    (tmp_path / "viewing_events_part1.csv").write_text("event_id,user_id\n")
+    with pytest.raises(ValueError, match="part1"):
+        check_headers(spark, [str(tmp_path / "viewing_events_part1.csv")])
