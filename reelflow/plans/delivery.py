@@ -13,7 +13,7 @@ from reelflow.operators.sessions import gap_sessions, sessionize
 from reelflow.plans import inputs
 from reelflow.plans.sql_statements import CANONICAL_EVENTS_SQL, event_time_sql, gap_sessions_sql
 from reelflow.session import new_run_dir
-from reelflow.sinks.tables import replace_table
+from reelflow.sinks.tables import replace_table, write_table
 from reelflow.sinks.topic import publish_file_topic
 from reelflow.sources.tables import read_table
 from reelflow.streaming.sources import DEFAULT_TOPIC
@@ -183,10 +183,12 @@ def session_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_events(spark: SparkSession, data_dir: str, rate_per_sec: int = 0) -> DataFrame:
     """Raw event rows published as keyed JSON records to a fresh file topic, read back.
 
-    A whole stored table is published without a limit unless ``rate_per_sec`` is given.
+    A whole stored table is published without a limit unless ``rate_per_sec`` is given. The records are
+    stored first, since publishing reads them several times and encoding them costs more than that.
     """
     root = new_run_dir(spark, "topic")
-    publish_file_topic(spark, msg.encode_events(inputs.raw_events(spark, data_dir)), root, rate_per_sec=rate_per_sec)
+    write_table(msg.encode_events(inputs.raw_events(spark, data_dir)), f"{root}/encoded")
+    publish_file_topic(spark, spark.read.parquet(f"{root}/encoded"), root, rate_per_sec=rate_per_sec)
     return spark.read.parquet(f"{root}/{DEFAULT_TOPIC}").select("key", "value", "partition")
 
 

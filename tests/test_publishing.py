@@ -6,7 +6,10 @@ import json
 import time
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from reelflow.operators.messages import encode_events
+from reelflow.operators.quality import INT_PATTERN
 from reelflow.plans.delivery import publish_events
 from reelflow.schemas import EVENT_COLUMNS, EVENT_TYPES
 from reelflow.sinks.topic import MAX_RECORD_BYTES, publish_file_topic
@@ -49,3 +52,19 @@ def test_pace_and_counts(spark, sf_small, tmp_path):
     started = time.monotonic()
     report = publish_file_topic(spark, rows, str(tmp_path / "paced"), rate_per_sec=12).first()
     assert tuple(report) == (60 - large, large) and large > 0 and time.monotonic() - started > 3
+
+
+def test_text_cells_are_typed_once(spark, sf_small):
+    records = encode_events(read_table(spark, sf_small, "viewing_events"))
+    plan = records.where("octet_length(value) > 10")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(INT_PATTERN) == 1
+
+
+def test_text_survives_encoding(spark):
+    # Made-up titles with every kind of character that JSON must escape, and brackets at the ends.
+    titles = ['[a]', '["b"]', 'c\\d', 'e\nf\tg', '\x01h', ']"[', 'plain, é 은빛']
+    rows = [(i, title) for i, title in enumerate(titles)]
+    raw = spark.createDataFrame(rows, "event_id bigint, movie_title string").select(
+        *[F.col(c) if c in ("event_id", "movie_title") else F.lit(None).cast(EVENT_TYPES[c]).alias(c) for c in EVENT_COLUMNS],
+        F.lit("f").alias("src_file"), F.col("event_id").alias("src_row"))
+    assert {r.event_id: json.loads(r.value)["movie_title"] for r in encode_events(raw).collect()} == dict(rows)
