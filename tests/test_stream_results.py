@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelflow.operators.lateness import minute
 from reelflow.plans import streams as S
+from reelflow.streaming.session_state import join_neighbours
 from tests.compare import assert_same_rows, norm
 from tests.stream_model import simulate
 
@@ -117,3 +119,16 @@ def test_late_events_match_sql(spark, request, which):
     got = S.stream_late_events(spark, data_dir)
     assert_same_rows(rows_of_spark(got), rows_of_duck(duck(data_dir), S.STREAM_LATE_EVENTS_SQL, got.columns),
                      "stream_late_events")
+
+
+def test_records_of_a_hot_key_are_joined_before_its_task():
+    # Made-up records of one user in one minute: an hour of playing two movies, and a last record without a movie.
+    rows = [{"_user_id": 42, "batch": 0, "watermark_us": None, "before_us": None, "gap_us": 1800, "event_time": t, "start_us": t, "end_us": t,
+             "event_count": 1, "completed": t == 7, "position_sec": float(t), "duration_sec": None, "movie": t % 2 if t < 3599 else None,
+             "slice": t - t % 1800} for t in range(3600)]
+    types = {"completed": pa.bool_(), "position_sec": pa.float64(), "duration_sec": pa.int32()}
+    batch = pa.RecordBatch.from_pylist(rows, pa.schema([(name, types.get(name, pa.int64())) for name in rows[0]]))
+    found = [row for part in join_neighbours(iter([batch])) for row in part.to_pylist()]
+    columns = ("start_us", "end_us", "event_count", "completed", "position_sec", "duration_sec")
+    assert [tuple(row[c] for c in columns) for row in found] == [(0, 1799, 1800, True, 1799.0, None), (1800, 3599, 1800, False, 3599.0, None)]
+    assert [sorted(row["movies"]) for row in found] == [[0, 1], [0, 1]]
