@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pickle
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelflow.operators.lateness import minute
 from reelflow.plans import streams as S
-from reelflow.streaming.session_state import join_neighbours
+from reelflow.streaming.session_state import join_neighbours, pack_slots
 from tests.compare import assert_same_rows, norm
 from tests.stream_model import simulate
 
@@ -132,3 +133,17 @@ def test_records_of_a_hot_key_are_joined_before_its_task():
     columns = ("start_us", "end_us", "event_count", "completed", "position_sec", "duration_sec")
     assert [tuple(row[c] for c in columns) for row in found] == [(0, 1799, 1800, True, 1799.0, None), (1800, 3599, 1800, False, 3599.0, None)]
     assert [sorted(row["movies"]) for row in found] == [[0, 1], [0, 1]]
+
+
+def test_records_of_many_keys_reach_the_state_in_few_rows():
+    # Made-up records of 1,000 users in two slots; one user id is beyond what a double holds exactly, one is missing.
+    users = [2**60 + 1, None, *range(998)]
+    times = pa.array(range(1000), pa.timestamp("us", "UTC"))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([i % 2 for i in range(1000)], pa.int32()), pa.array(users), times, pa.array([None, 0.5] * 500), pa.array([[i] for i in range(1000)])],
+        names=["_slot", "_user_id", "event_time", "position_sec", "movies"])
+    (found,) = pack_slots(iter([batch]))
+    assert found["_slot"].to_pylist() == [0, 1] and found["event_time"].cast(pa.int64()).to_pylist() == [998, 999]
+    records = [pickle.loads(some) for some in found["records"].to_pylist()]
+    assert records[0][0] == (2**60 + 1, 0, None, [0]) and records[1][0] == (None, 1, 0.5, [1])
+    assert [len(some) for some in records] == [500, 500]
