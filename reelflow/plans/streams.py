@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelflow.operators.audit import in_windows
 from reelflow.operators.enrich import SESSIONS_TABLE_COLUMNS, enrich_sessions
 from reelflow.operators.lateness import DELAY_SEC, GAP_SEC, MICROS, late_records, recorded_watermarks, split_sessions
+from reelflow.operators.messages import parse_topic_records, topic_event_times
 from reelflow.operators.platforms import normalize_platforms
 from reelflow.plans import inputs
 from reelflow.plans.delivery import TOPIC_EVENTS_SQL
@@ -33,6 +34,11 @@ def recorded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_events(read_table(spark, data_dir, "topic_records"))
 
 
+def recorded_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When those events happened and became available."""
+    return topic_event_times(parse_topic_records(read_table(spark, data_dir, "topic_records"))).where("event_time is not null")
+
+
 def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same events as a stream."""
     return topic_events(stored_stream(spark, data_dir, "topic_records"))
@@ -45,7 +51,7 @@ def stored_marks(events: DataFrame, out_root: str) -> DataFrame:
 def topic_sessions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The table of sessions that the stream builds from the recorded topic."""
     run = new_run_dir(spark, "topic_sessions")
-    return sessions_of_backlog(event_stream(spark, data_dir), stored_marks(recorded_events(spark, data_dir), run), run, **options)
+    return sessions_of_backlog(event_stream(spark, data_dir), stored_marks(recorded_times(spark, data_dir), run), run, **options)
 
 
 def stream_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +62,7 @@ def stream_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records the watermark drops from session building, with the watermark they missed."""
     events = recorded_events(spark, data_dir)
-    return late_records(events, recorded_watermarks(events)).select("partition", "offset", "user_id", "movie_id", "event_time", "watermark")
+    return late_records(events, recorded_watermarks(recorded_times(spark, data_dir))).select("partition", "offset", "user_id", "movie_id", "event_time", "watermark")
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +84,7 @@ def stream_dedup_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = replace_table(first_copies(recorded), f"{run}/first_copies")
     events = event_stream(spark, data_dir).join(copies, dedupe_key() == copies["identity"], "left")
     events = events.where("first is null or first = struct(received_at, partition, offset)").drop("identity", "first")
-    return sessions_of_backlog(events, stored_marks(recorded, run), run, drop_behind=True).select(*SESSION_OUTPUT)
+    return sessions_of_backlog(events, stored_marks(recorded_times(spark, data_dir), run), run, drop_behind=True).select(*SESSION_OUTPUT)
 
 
 def stream_enrich_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +110,8 @@ def stream_platform_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per failure experiment: sessions that late events split in the stream, and how late those came."""
-    events = recorded_events(spark, data_dir)
-    whole = split_sessions(events, topic_sessions(spark, data_dir), recorded_watermarks(events))
+    events, marks = recorded_events(spark, data_dir), recorded_watermarks(recorded_times(spark, data_dir))
+    whole = split_sessions(events, topic_sessions(spark, data_dir), marks)
     experiments = read_table(spark, data_dir, "experiments")
     split = F.col("pieces") > 1
     counts = in_windows(whole, experiments, "start_ts").groupBy("experiment_id").agg(
